@@ -1,0 +1,6 @@
+"""DuckDB SQL that states what some queries return, used by the tests as an independent check.
+
+Each statement reads the input tables as views named after them.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
