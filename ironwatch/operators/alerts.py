@@ -36,8 +36,12 @@ def _one_per_id(alerts: DataFrame, cols: list[str]) -> DataFrame:
 def threshold_alerts(pred: DataFrame) -> DataFrame:
     """RISK_THRESHOLD alert for every prediction with a non-null, non-zero label."""
     flagged = pred.where(F.col("risk_label").isNotNull() & (F.col("risk_label") != 0))
-    message = F.format_string("Device %d risk=%s probability=%.4f rul=%.2f", F.col("machine_id"),
-                              F.col("risk_level"), F.col("risk_probability"), F.col("rul"))
+    def num(c: str, pattern: str) -> Column:
+        return F.coalesce(F.when(F.col(c).isNotNull(), F.format_string(pattern, F.col(c))), F.lit("null"))
+
+    message = F.concat(F.lit("Device "), F.col("machine_id").cast("string"), F.lit(" risk="),
+                       F.coalesce(F.col("risk_level"), F.lit("null")), F.lit(" probability="),
+                       num("risk_probability", "%.4f"), F.lit(" rul="), num("rul", "%.2f"))
     out = flagged.select(
         "prediction_id",
         F.concat(F.lit("threshold-"), F.col("machine_id").cast("string"), F.lit("-"),
@@ -63,14 +67,12 @@ def feature_alerts(pred: DataFrame) -> DataFrame:
 
     rules = F.array(
         rule(temp, "TEMPERATURE_RISING", "MEDIUM",
-             F.format_string("Device %s temperature rising: trend=%.4f avg=%.2f", m,
-                             zero_if_null("temperature_trend"), zero_if_null("temperature_avg"))),
-        rule(speed, "SPEED_FLUCTUATION", "MEDIUM",
-             F.format_string("Device %s speed fluctuation: std=%.4f", m, zero_if_null("speed_std"))),
+             F.concat(F.lit("Device "), m, F.lit(" temperature rising in a hot window"))),
+        rule(speed, "SPEED_FLUCTUATION", "MEDIUM", F.concat(F.lit("Device "), m, F.lit(" speed fluctuation"))),
         rule(pressure, "PRESSURE_FLUCTUATION", "MEDIUM",
-             F.format_string("Device %s pressure fluctuation: std=%.4f", m, zero_if_null("pressure_std"))),
+             F.concat(F.lit("Device "), m, F.lit(" pressure fluctuation"))),
         rule((F.col("risk_label") == 1) & (temp | speed | pressure), "COMPOSITE_CRITICAL_RISK", "CRITICAL",
-             F.format_string("Device %s composite critical risk: model high risk with %s", m, fired_names)))
+             F.concat(F.lit("Device "), m, F.lit(" composite critical risk: "), fired_names)))
     exploded = pred.select("*", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("_r"))
     out = exploded.select(
         "prediction_id",

@@ -149,3 +149,102 @@ def recommendations_lookup(spark: SparkSession, tables_dir: str, alert_id: str |
     return top_ranked(recs, [F.desc("updated_at"), F.desc("recommendation_id")], n).select(
         "rank", "recommendation_id", "alert_id", "machine_id", "action", "work_order_priority", "score",
         "updated_at")
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------------------------------------
+_P = f"({state.PREDICTION_UPSERT_SQL})"
+_A = f"({state.ALERT_UPSERT_SQL})"
+_R = f"({state.RECOMMENDATION_UPSERT_SQL})"
+_F = f"({state.REVIEW_FEEDBACK_UPSERT_SQL})"
+
+OVERVIEW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM {_P} p) AS predictions,
+       (SELECT count(DISTINCT machine_id) FROM {_P} p
+         WHERE risk_label = 1 OR upper(trim(risk_level)) IN ('HIGH', 'CRITICAL')) AS high_risk_machines,
+       (SELECT count(*) FROM {_A} a) AS alerts,
+       (SELECT count(*) FROM {_R} r) AS recommendations,
+       (SELECT count(*) FROM {_F} f) AS feedback
+"""
+
+RISK_LEVEL_DISTRIBUTION_SQL = f"""
+SELECT upper(trim(risk_level)) AS risk_level, count(*) AS count FROM {_P} p GROUP BY 1
+"""
+
+ALERT_TYPE_DISTRIBUTION_SQL = f"SELECT alert_type, count(*) AS count FROM {_A} a GROUP BY 1"
+
+PRIORITY_DISTRIBUTION_SQL = f"SELECT work_order_priority, count(*) AS count FROM {_R} r GROUP BY 1"
+
+REVIEW_LABEL_DISTRIBUTION_SQL = f"""
+SELECT nullif(upper(trim(review_label)), '') AS review_label, count(*) AS count FROM {_F} f GROUP BY 1
+"""
+
+TOP_RISK_MACHINES_SQL = f"""
+WITH p AS {_P},
+l AS (SELECT machine_id, risk_level,
+             row_number() OVER (PARTITION BY machine_id ORDER BY window_end DESC, prediction_id DESC) AS rn FROM p),
+m AS (SELECT machine_id, max(risk_probability) AS max_probability FROM p GROUP BY machine_id
+      HAVING max(risk_probability) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY m.max_probability DESC, m.machine_id) AS INTEGER) AS rank, m.machine_id,
+       m.max_probability, l.risk_level AS latest_level
+FROM m JOIN l ON l.machine_id = m.machine_id AND l.rn = 1
+ORDER BY m.max_probability DESC, m.machine_id LIMIT 10
+"""
+
+LATEST_PREDICTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY window_end DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
+       machine_id, window_end, risk_probability, risk_level, rul, model_version
+FROM {_P} p ORDER BY window_end DESC, prediction_id LIMIT 20
+"""
+
+LATEST_ALERTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, alert_id) AS INTEGER) AS rank, alert_id, machine_id,
+       event_time, risk_level, alert_type, status
+FROM {_A} a ORDER BY event_time DESC, alert_id LIMIT 20
+"""
+
+LATEST_RECOMMENDATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY updated_at DESC, recommendation_id DESC) AS INTEGER) AS rank,
+       recommendation_id, alert_id, machine_id, work_order_priority, similar_case_id, score, updated_at
+FROM {_R} r ORDER BY updated_at DESC, recommendation_id DESC LIMIT 20
+"""
+
+HIGH_RISK_ALERTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, alert_id) AS INTEGER) AS rank, alert_id, machine_id,
+       event_time, risk_probability, rul, risk_level, alert_type
+FROM {_A} a WHERE upper(trim(risk_level)) IN ('HIGH', 'CRITICAL')
+ORDER BY event_time DESC, alert_id LIMIT 50
+"""
+
+MACHINE_RISK_TREND_SQL = f"""
+SELECT prediction_id, window_end, risk_probability, rul FROM {_P} p WHERE machine_id = 7
+ORDER BY window_end, prediction_id
+"""
+
+RISK_TREND_5M_SQL = f"""
+WITH p AS {_P}, n AS (SELECT max(window_end) AS now FROM p)
+SELECT CAST(floor(window_end / 300000) * 300 AS BIGINT) AS bucket, avg(risk_probability) AS avg_probability,
+       count(*) AS predictions
+FROM p, n WHERE window_end BETWEEN n.now - 1800000 AND n.now GROUP BY 1
+"""
+
+ALERTS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS alerts FROM {_A} a GROUP BY 1
+"""
+
+ALERTS_BY_STATUS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, alert_id) AS INTEGER) AS rank, alert_id, machine_id,
+       event_time, risk_level, alert_type, status, created_at
+FROM {_A} a ORDER BY created_at DESC, alert_id LIMIT 50
+"""
+
+RISK_HISTORY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY window_end DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
+       window_end, risk_probability, risk_label, risk_level, rul
+FROM {_P} p WHERE machine_id = 7 ORDER BY window_end DESC, prediction_id LIMIT 50
+"""
+
+RECOMMENDATIONS_LOOKUP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY updated_at DESC, recommendation_id DESC) AS INTEGER) AS rank,
+       recommendation_id, alert_id, machine_id, action, work_order_priority, score, updated_at
+FROM {_R} r ORDER BY updated_at DESC, recommendation_id DESC LIMIT 50
+"""
