@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ironwatch.plans import alerting, dashboard, state
+from ironwatch.plans import alerting, dashboard, notify, recommend, state
 from tests.conftest import compare_with_sql
 
 CASES = {
@@ -43,6 +43,12 @@ CASES = {
     "speed_fluctuation_3x_alerts": (alerting.speed_fluctuation_3x_alerts, alerting.SPEED_FLUCTUATION_3X_ALERTS_SQL),
     "temperature_rise_3x_alerts": (alerting.temperature_rise_3x_alerts, alerting.TEMPERATURE_RISE_3X_ALERTS_SQL),
     "model_and_pattern_alerts": (alerting.model_and_pattern_alerts, alerting.MODEL_AND_PATTERN_ALERTS_SQL),
+    "webhook_targets_active": (notify.webhook_targets_active, notify.WEBHOOK_TARGETS_ACTIVE_SQL),
+    "webhook_route": (notify.webhook_route, notify.WEBHOOK_ROUTE_SQL),
+    "webhook_delivery_log": (notify.webhook_delivery_log, notify.WEBHOOK_DELIVERY_LOG_SQL),
+    "webhook_config_list": (notify.webhook_config_list, notify.WEBHOOK_CONFIG_LIST_SQL),
+    "case_library_build": (recommend.case_library_build, recommend.CASE_LIBRARY_BUILD_SQL),
+    "nearest_case_match": (recommend.nearest_case_match, recommend.NEAREST_CASE_MATCH_SQL),
 }
 
 
