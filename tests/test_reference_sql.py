@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ironwatch.plans import alerting, dashboard, notify, recommend, state
+from ironwatch.plans import alerting, dashboard, engines, feedback, notify, recommend, registry, state
 from tests.conftest import compare_with_sql
 
 CASES = {
@@ -49,6 +49,19 @@ CASES = {
     "webhook_config_list": (notify.webhook_config_list, notify.WEBHOOK_CONFIG_LIST_SQL),
     "case_library_build": (recommend.case_library_build, recommend.CASE_LIBRARY_BUILD_SQL),
     "nearest_case_match": (recommend.nearest_case_match, recommend.NEAREST_CASE_MATCH_SQL),
+    "review_label_map": (feedback.review_label_map, feedback.REVIEW_LABEL_MAP_SQL),
+    "nearest_window_join": (feedback.nearest_window_join, feedback.NEAREST_WINDOW_JOIN_SQL),
+    "alert_review_job": (feedback.alert_review_job, feedback.ALERT_REVIEW_JOB_SQL),
+    "mark_alerts_reviewed": (feedback.mark_alerts_reviewed, feedback.MARK_ALERTS_REVIEWED_SQL),
+    "review_label_export": (feedback.review_label_export, feedback.REVIEW_LABEL_EXPORT_SQL),
+    "cmapss_text_parse": (engines.cmapss_text_parse, engines.CMAPSS_TEXT_PARSE_SQL),
+    "cmapss_sensor_extract": (engines.cmapss_sensor_extract, engines.CMAPSS_SENSOR_EXTRACT_SQL),
+    "rul_truth_read": (engines.rul_truth_read, engines.RUL_TRUTH_READ_SQL),
+    "cmapss_rul_labels": (engines.cmapss_rul_labels, engines.CMAPSS_RUL_LABELS_SQL),
+    "test_rul_labels": (engines.test_rul_labels, engines.TEST_RUL_LABELS_SQL),
+    "model_registry_state": (registry.model_registry_state, registry.MODEL_REGISTRY_STATE_SQL),
+    "active_model": (registry.active_model, registry.ACTIVE_MODEL_SQL),
+    "models_by_status": (registry.models_by_status, registry.MODELS_BY_STATUS_SQL),
 }
 
 
