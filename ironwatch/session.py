@@ -46,3 +46,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Cut a long lineage before iterative work (model fitting, repeated reads).
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir`` or the context's checkpoint dir) the frame
+    is written there with a reliable ``checkpoint()``, so a lost executor re-reads it instead of recomputing the
+    lineage.  Without one, it is persisted to memory and disk."""
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -32,32 +32,46 @@ def _whole_number(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(_INT_TEXT), text.try_cast(dtype))
 
 
-def _number(text: Column) -> Column:
-    # A bare NaN / Infinity token comes back from the JSON reader as its quoted text.
-    unquoted = F.regexp_replace(text, r'^"(NaN|-?Infinity)"$', "$1")
+def _number(unquoted: Column) -> Column:
     ok = unquoted.rlike(_DOUBLE_TEXT) | unquoted.isin(*_SPECIAL_DOUBLES)
     return F.when(ok, unquoted.try_cast("double"))
 
 
-def reading_columns(value) -> list[Column]:
-    """Typed reading columns parsed from a message column (all null when the text is not a JSON object)."""
-    text = strip_message(value)
-    is_object = text.startswith("{") & text.endswith("}")
-    j = F.when(is_object, F.from_json(text, SENSOR_TEXT_SCHEMA))
-    return [
-        _whole_number(j["machineId"], "int").alias("machine_id"),
-        _whole_number(j["cycle"], "int").alias("cycle"),
-        _number(j["pressure"]).alias("pressure"),
-        _number(j["temperature"]).alias("temperature"),
-        _number(j["speed"]).alias("speed"),
-        _whole_number(j["eventTime"], "bigint").alias("event_time"),
-    ]
+_FIELDS = [("machineId", "machine_id"), ("cycle", "cycle"), ("pressure", "pressure"), ("temperature", "temperature"),
+           ("speed", "speed"), ("eventTime", "event_time")]
+
+
+def parse_readings(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Add typed reading columns parsed from message column ``value`` (all null when the text is not a JSON
+    object), keeping the columns in ``keep`` (default: all).
+
+    Each step is its own projection referencing the previous one's columns, so the message is stripped once,
+    parsed once (one ``from_json`` for all six fields) and every field's text is checked once; written as one
+    nested expression, the optimizer would split the parse per field and repeat it inside every branch."""
+    keep = list(df.columns) if keep is None else list(keep)
+    stripped = df.select(*keep, strip_message(value).alias("_text"))
+    is_object = F.col("_text").startswith("{") & F.col("_text").endswith("}")
+    parsed = stripped.select(*keep, F.when(is_object, F.from_json(F.col("_text"), SENSOR_TEXT_SCHEMA)).alias("_j"))
+    texts = parsed.select(*keep, *[F.col("_j")[src].alias(f"_t_{dst}") for src, dst in _FIELDS])
+    # a bare NaN / Infinity token comes back from the JSON reader as its quoted text
+    unquoted = texts.select(*keep, *[
+        (F.regexp_replace(F.col(f"_t_{dst}"), r'^"(NaN|-?Infinity)"$', "$1")
+         if dst in ("pressure", "temperature", "speed") else F.col(f"_t_{dst}")).alias(f"_t_{dst}")
+        for _, dst in _FIELDS])
+    return unquoted.select(
+        *keep,
+        _whole_number(F.col("_t_machine_id"), "int").alias("machine_id"),
+        _whole_number(F.col("_t_cycle"), "int").alias("cycle"),
+        _number(F.col("_t_pressure")).alias("pressure"),
+        _number(F.col("_t_temperature")).alias("temperature"),
+        _number(F.col("_t_speed")).alias("speed"),
+        _whole_number(F.col("_t_event_time"), "bigint").alias("event_time"))
 
 
 def parse_sensor(feed: DataFrame, value: str = "value", keep: tuple[str, ...] = ("record_id", "arrival_ts", "channel")
                  ) -> DataFrame:
     """One typed reading per message; unparseable messages give all-null reading columns."""
-    return feed.select(*[F.col(c) for c in keep], *reading_columns(value))
+    return parse_readings(feed, value, list(keep))
 
 
 def strict_valid(df: DataFrame | None = None) -> Column:
@@ -69,34 +83,44 @@ def strict_valid(df: DataFrame | None = None) -> Column:
 
 def with_validity(feed: DataFrame, value: str = "value") -> DataFrame:
     """Parse once and tag each message with ``is_valid``; the raw text is kept for the quarantine branch."""
-    parsed = feed.select("record_id", "arrival_ts", "channel", F.col(value).alias("raw_value"),
-                         *reading_columns(value))
+    base = feed.select("record_id", "arrival_ts", "channel", F.col(value).alias("raw_value"))
+    parsed = parse_readings(base, "raw_value")
     return parsed.withColumn("is_valid", strict_valid())
 
 
+def _route(tagged: DataFrame, cols: list[str], valid: bool) -> DataFrame:
+    """Rows whose ``is_valid`` equals ``valid``, projected to ``cols``.
+
+    The selection happens inside a generator (``inline`` over a filtered one-element array) rather than in a
+    Filter, so the optimizer cannot push the predicate below the parsing projections (which would substitute and
+    repeat the whole parse inside the predicate)."""
+    row = F.struct(*[F.col(c) for c in cols])
+    one = F.array(F.struct(F.col("is_valid").alias("_v"), row.alias("_r")))
+    kept = F.filter(one, lambda x: x["_v"] if valid else ~x["_v"])
+    return tagged.select(F.inline(kept)).select("_r.*")
+
+
 def valid_readings(feed: DataFrame, keep_delivery: bool = True) -> DataFrame:
     """Readings passing strict validation; delivery columns are kept for ordering rules downstream."""
-    tagged = with_validity(feed).where(F.col("is_valid"))
     cols = ["record_id", "machine_id", "cycle", "pressure", "temperature", "speed", "event_time"]
     if keep_delivery:
         cols = ["record_id", "arrival_ts", "machine_id", "cycle", "pressure", "temperature", "speed", "event_time"]
-    return tagged.select(*cols)
+    return _route(with_validity(feed), cols, True)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Messages failing parsing or strict validation, with their untouched raw text."""
-    return (with_validity(feed).where(~F.col("is_valid"))
-            .select("record_id", "arrival_ts", F.col("raw_value").alias("value")))
+    routed = _route(with_validity(feed), ["record_id", "arrival_ts", "raw_value"], False)
+    return routed.withColumnRenamed("raw_value", "value")
 
 
 def gateway_line_check(feed: DataFrame) -> DataFrame:
     """Socket gateway framing plus its looser range check: accepted / invalid / skipped per socket line."""
     socket = feed.where(F.col("channel") == "socket")
-    line = F.regexp_replace(F.col("value"), "\r$", "")
-    too_long = F.length(line) > MAX_GATEWAY_LINE
-    empty = F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "") == ""
-    parsed = socket.select("record_id", line.alias("line"), too_long.alias("too_long"), empty.alias("empty"))
-    parsed = parsed.select("record_id", "too_long", "empty", *reading_columns("line"))
+    framed = socket.select("record_id", F.regexp_replace(F.col("value"), "\r$", "").alias("line"))
+    framed = framed.select("record_id", "line", (F.length("line") > MAX_GATEWAY_LINE).alias("too_long"),
+                           (F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "") == "").alias("empty"))
+    parsed = parse_readings(framed, "line", ["record_id", "too_long", "empty"])
     accepted = (F.col("machine_id").isNotNull()
                 & is_finite("pressure") & F.col("pressure").between(0.0, 5000.0)
                 & is_finite("temperature") & F.col("temperature").between(-100.0, 5000.0))
