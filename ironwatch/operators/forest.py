@@ -16,6 +16,7 @@ outlier = raw > 0 (s above 0.5); anomaly_probability = 1 / (1 + exp(-raw)) resca
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,12 @@ from pyspark.sql.functions import pandas_udf
 
 from ironwatch.schemas import MODEL_FEATURES
 
+# Python tasks run this module's tree-growing and scoring code; ship it with the task so workers do not need the
+# package installed.
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left int, right int, size int")
 EULER_GAMMA = 0.5772156649015329
 
