@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ironwatch.sources.sensor import drop_trailing_cr
+
 SETTINGS = [f"setting{i}" for i in range(1, 4)]
 SENSORS = [f"s{i}" for i in range(1, 22)]
 COLUMNS = ["unit", "cycle", *SETTINGS, *SENSORS]
@@ -27,8 +29,7 @@ def _file_parts(lines: DataFrame) -> DataFrame:
 
 
 def _clean_line() -> Column:
-    no_cr = F.regexp_replace(F.col("line"), "\r$", "")
-    return F.regexp_replace(no_cr, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(drop_trailing_cr("line"), F.lit(" \t"))
 
 
 def _tokens() -> Column:

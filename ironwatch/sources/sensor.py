@@ -17,15 +17,20 @@ from ironwatch.schemas import SENSOR_TEXT_SCHEMA
 # Longest line the socket gateway accepts, in characters.
 MAX_GATEWAY_LINE = 262_144
 
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 _INT_TEXT = r"^-?[0-9]+$"
 _DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
 
 def strip_message(value) -> Column:
-    """Remove leading and trailing spaces, tabs, CR and LF."""
-    return F.regexp_replace(F.col(value) if isinstance(value, str) else value, _EDGE_WS, "")
+    """Remove leading and trailing spaces, tabs, CR and LF (a linear scan, safe on very long lines)."""
+    return F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(" \t\r\n"))
+
+
+def drop_trailing_cr(value) -> Column:
+    """Remove one trailing carriage return."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def _whole_number(text: Column, dtype: str) -> Column:
@@ -117,9 +122,9 @@ def quarantine(feed: DataFrame) -> DataFrame:
 def gateway_line_check(feed: DataFrame) -> DataFrame:
     """Socket gateway framing plus its looser range check: accepted / invalid / skipped per socket line."""
     socket = feed.where(F.col("channel") == "socket")
-    framed = socket.select("record_id", F.regexp_replace(F.col("value"), "\r$", "").alias("line"))
+    framed = socket.select("record_id", drop_trailing_cr("value").alias("line"))
     framed = framed.select("record_id", "line", (F.length("line") > MAX_GATEWAY_LINE).alias("too_long"),
-                           (F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "") == "").alias("empty"))
+                           (F.btrim(F.col("line"), F.lit(" \t")) == "").alias("empty"))
     parsed = parse_readings(framed, "line", ["record_id", "too_long", "empty"])
     accepted = (F.col("machine_id").isNotNull()
                 & is_finite("pressure") & F.col("pressure").between(0.0, 5000.0)
