@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # deep join pipelines with many aliased columns make constraint inference expensive at planning time
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
