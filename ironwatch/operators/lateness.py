@@ -27,13 +27,16 @@ def max_before(df: DataFrame, value: str = "event_time", out: str = "max_before"
     Null for the first delivery."""
     bucket = F.floor(F.unix_micros(F.col("arrival_ts")) / F.lit(bucket_ms * 1000)).cast("bigint")
     tagged = df.withColumn("_dbucket", bucket)
-    in_bucket = (Window.partitionBy("_dbucket").orderBy("arrival_ts", "record_id")
-                 .rowsBetween(Window.unboundedPreceding, -1))
-    local = tagged.withColumn("_local_max", F.max(value).over(in_bucket))
-    per_bucket = tagged.groupBy("_dbucket").agg(F.max(value).alias("_bucket_max"))
+    by_bucket = Window.partitionBy("_dbucket")
+    in_bucket = by_bucket.orderBy("arrival_ts", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    # both frames share one partitioning, so the readings are shuffled (and parsed) once; the bucket summary
+    # below reads the same shuffle output
+    local = tagged.select("*", F.max(value).over(in_bucket).alias("_local_max"),
+                          F.max(value).over(by_bucket).alias("_bucket_max"))
+    per_bucket = local.groupBy("_dbucket").agg(F.max("_bucket_max").alias("_bucket_max"))
     earlier = Window.orderBy("_dbucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_dbucket", F.max("_bucket_max").over(earlier).alias("_prev_max"))
-    joined = local.join(prefix, "_dbucket", "left")
+    joined = local.drop("_bucket_max").join(prefix, "_dbucket", "left")
     return joined.withColumn(out, F.greatest("_local_max", "_prev_max")).drop("_dbucket", "_local_max", "_prev_max")
 
 

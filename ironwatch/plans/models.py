@@ -117,7 +117,7 @@ def feature_importance(spark: SparkSession, tables_dir: str, top: int = 15) -> D
 GRID = [(d, lr, t, s) for d in (3, 5, 7) for lr in (0.05, 0.1) for t in (100, 300) for s in (0.8, 1.0)]
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int = 8, seed: int = 42
+def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int = 12, seed: int = 42
                           ) -> DataFrame:
     """Boosted-tree grid scored by validation average precision on a second machine-level split of the train
     machines.  Fits run concurrently; validation scores of all grid points are evaluated in one aggregation."""
