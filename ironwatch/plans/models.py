@@ -182,6 +182,9 @@ def run_training(spark: SparkSession, rows: DataFrame, output_dir: str | None =
     if output_dir:
         scores.write.mode("overwrite").parquet(os.path.join(output_dir, "test_scores"))
         scores = spark.read.parquet(os.path.join(output_dir, "test_scores"))
+    else:
+        # every metric below reads the scores again; compute them once
+        scores = materialize(scores)
     table = _evaluate_models(scores)
     if output_dir:
         table.write.mode("overwrite").parquet(os.path.join(output_dir, "comparison"))
@@ -223,7 +226,8 @@ def incremental_retrain_job(spark: SparkSession, tables_dir: str, output_dir: st
     """Retrain on base + reviewed feedback when the gate allows.  The gate is a one-row result read on the
     driver to decide whether to launch training."""
     gate = feedback.retrain_gate(spark, tables_dir).first()
-    merged = feedback.training_merge(spark, tables_dir)
+    # the merged set feeds counting, splitting and fitting: cut its (long) lineage once
+    merged = materialize(feedback.training_merge(spark, tables_dir))
     counts = merged.agg(F.count(F.lit(1)).alias("merged_rows"), F.max("base_rows").alias("base_rows"),
                         F.max("feedback_rows").alias("feedback_rows"))
     registered = None
