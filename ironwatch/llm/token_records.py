@@ -2,12 +2,12 @@
 
 A file is a run of records, each framed so that a reader can skip, check or start at any of them::
 
-    length of the data   8 bytes, little-endian
+    length of the data   8 bytes
     masked CRC-32C of the length   4 bytes
-    data   the token ids of one document as little-endian unsigned 32-bit integers
+    data   number of ids and bytes of an id, 4 bytes each; the token ids of one document; zeros up to 4 bytes
     masked CRC-32C of the data   4 bytes
 
-This is the framing that TFRecord readers expect.  Documents are range-partitioned by id, so each task writes one
+All numbers are unsigned and little-endian.  Ids take 2 bytes where the vocabulary allows it.  This is the framing that TFRecord readers expect.  Documents are range-partitioned by id, so each task writes one
 file and files follow each other in document order.  The index (Parquet, one row per document) names the file and
 offset of every record; Spark commits it, and only files it names count.  A task that is repeated after a lost
 executor writes a new file, so a half-written one is never read.
@@ -37,11 +37,11 @@ from ironwatch.sources.tables import read
 
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-_INDEX = "doc_id long, part int, file string, offset long, n_tokens long, tokens_before long"
+_INDEX = "doc_id long, part int, file string, offset long, bytes long, n_tokens long, tokens_before long"
 #: Texts that are encoded together, and known words that a task keeps.
-_TEXTS, _KNOWN = 1000, 600_000
-#: Bytes of a record besides its data.
-_FRAME = 16
+_TEXTS, _KNOWN = 2500, 600_000
+#: Bytes of a record besides its ids: the frame, and the two numbers before the ids.
+_FRAME, _HEAD = 16, 8
 
 
 # ---------------------------------------------------------------- tokens
@@ -187,14 +187,42 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
                                   not uri.startswith("file://") else uri)
 
 
-def framed(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+def framed(ids: np.ndarray, counts: np.ndarray, width: int) -> list[bytes]:
     """One record for each document; ``counts`` says how many of the ids it has, at least one."""
-    sizes = (4 * counts).astype("<u8")
-    heads = masked_crc32c(sizes.view("<u4"), np.full(len(counts), 2)).astype("<u4")
-    tails = masked_crc32c(ids, counts).astype("<u4")
-    data, ends = ids.astype("<u4").tobytes(), np.cumsum(sizes).tolist()
-    return [size.tobytes() + head.tobytes() + data[start:end] + tail.tobytes()
-            for size, head, start, end, tail in zip(sizes, heads, [0, *ends], ends, tails)]
+    sizes = record_sizes(counts, width) - _FRAME
+    ends = np.cumsum(sizes)
+    data = np.zeros(int(sizes.sum()) // width, f"<u{width}")
+    first = (ends - sizes + _HEAD) // width
+    data[np.arange(len(ids)) + np.repeat(first - np.cumsum(counts) + counts, counts)] = ids
+    words = data.view("<u4")
+    words[(ends - sizes) // 4], words[(ends - sizes) // 4 + 1] = counts, width
+    heads = masked_crc32c(sizes.astype("<u8").view("<u4"), np.full(len(counts), 2)).astype("<u4")
+    tails = masked_crc32c(words, sizes // 4).astype("<u4")
+    whole, ends = data.tobytes(), ends.tolist()
+    return [size.tobytes() + head.tobytes() + whole[start:end] + tail.tobytes()
+            for size, head, start, end, tail in zip(sizes.astype("<u8"), heads, [0, *ends], ends, tails)]
+
+
+def record_sizes(counts: np.ndarray, width: int) -> np.ndarray:
+    """Bytes of records with so many ids of ``width`` bytes."""
+    return _FRAME + _HEAD + -(-counts * width // 4) * 4
+
+
+def checked_ids(records: list[bytes], name: str) -> list[bytes]:
+    """The ids of each record as 4-byte integers, once its lengths and both checksums hold."""
+    data = [np.frombuffer(r, np.uint8)[_FRAME - 4:-4] for r in records]
+    sizes = np.array([len(d) for d in data])
+    words = np.concatenate(data).view("<u4")
+    starts = (np.cumsum(sizes) - sizes) // 4
+    counts, width = words[starts].astype(np.int64), int(words[1])
+    ids = [d[_HEAD:_HEAD + n * width].view(f"<u{width}") for d, n in zip(data, counts)] if width in (2, 4) else []
+    stated = np.frombuffer(b"".join(r[:8] for r in records), "<u8")
+    sums = np.frombuffer(b"".join(r[8:12] + r[-4:] for r in records), "<u4").reshape(-1, 2)
+    if (not ids or (stated != sizes).any() or (record_sizes(counts, width) != sizes + _FRAME).any()
+            or (masked_crc32c(stated.view("<u4"), np.full(len(data), 2)) != sums[:, 0]).any()
+            or (masked_crc32c(words, sizes // 4) != sums[:, 1]).any()):
+        raise ValueError(f"damaged record in {name}")
+    return [i.astype("<u4").tobytes() for i in ids]
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +235,8 @@ def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarr
 def write_token_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Encode ``doc_id`` and ``text`` of every document, append ``end_id`` and write record files in ascending
     ``doc_id`` order below ``folder``, which must not hold records yet.  Returns the index: ``doc_id``, ``part``
-    (number of the file), ``file``, ``offset``, ``n_tokens`` and ``tokens_before`` (tokens of earlier documents in
-    the same file).
+    (number of the file), ``file``, ``offset``, ``bytes``, ``n_tokens`` and ``tokens_before`` (tokens of earlier
+    documents in the same file).
 
     A null text counts as empty and gives a record with the end id alone.  Rows with a null ``doc_id`` come first;
     rows that share one stay separate records.  No documents give an empty index.
@@ -228,12 +256,12 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer: str, end_i
                     out = store.open_output_stream(f"{path}/data/{name}")
                 rows = batch.slice(at, _TEXTS)
                 ids, counts = with_end(*encoder.encode(pc.fill_null(rows["text"], "")), end_id)
-                records = framed(ids, counts)
-                out.write(b"".join(records))
-                sizes = 4 * counts + _FRAME
+                width = 2 if max(encoder.full.get_vocab_size(), end_id + 1) <= 65536 else 4
+                out.write(b"".join(framed(ids, counts, width)))
+                sizes = record_sizes(counts, width)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows["doc_id"], "part": np.full(len(rows), part, np.int32), "file": [name] * len(rows),
-                    "offset": offset + np.cumsum(sizes) - sizes, "n_tokens": counts,
+                    "offset": offset + np.cumsum(sizes) - sizes, "bytes": sizes, "n_tokens": counts,
                     "tokens_before": before + np.cumsum(counts) - counts})
                 offset, before = offset + int(sizes.sum()), before + int(counts.sum())
         if out is not None:
@@ -254,7 +282,7 @@ def read_token_records(spark: SparkSession, folder: str, index: DataFrame | None
     before = files.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("_before"))
     rows = (whole if index is None else index).join(F.broadcast(before), "part")
     wanted = rows.select("doc_id", (F.col("_before") + F.col("tokens_before")).alias("start"), "file", "offset",
-                         "n_tokens").repartition("file").sortWithinPartitions("file", "offset")
+                         "bytes").repartition("file").sortWithinPartitions("file", "offset")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _open(folder)
@@ -264,20 +292,17 @@ def read_token_records(spark: SparkSession, folder: str, index: DataFrame | None
                     for at in range(0, len(rows), _TEXTS):
                         part = rows.iloc[at:at + _TEXTS]
                         yield pd.DataFrame({"doc_id": part["doc_id"], "start": part["start"],
-                                            "ids": list(_records(file, part["offset"], part["n_tokens"], name))})
+                                            "ids": _records(file, part["offset"], part["bytes"], name)})
 
     return wanted.mapInPandas(fetch, "doc_id long, start long, ids binary")
 
 
-def _records(file, offsets: Iterable[int], tokens: Iterable[int], name: str) -> list[bytes]:
-    data = []
-    for offset, n in zip(offsets, tokens):
+def _records(file, offsets: Iterable[int], sizes: Iterable[int], name: str) -> list[bytes]:
+    records = []
+    for offset, size in zip(offsets, sizes):
         file.seek(offset)
-        data.append(file.read(4 * n + _FRAME))
-    ids = [record[12:-4] for record in data]
-    if framed(np.frombuffer(b"".join(ids), "<u4"), np.array(tokens, np.int64)) != data:
-        raise ValueError(f"damaged record in {name}")
-    return ids
+        records.append(file.read(size))
+    return checked_ids(records, name)
 
 
 # ---------------------------------------------------------------- jobs
