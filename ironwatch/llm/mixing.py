@@ -133,7 +133,10 @@ def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates that bring all ``documents`` to the language weights, with the probabilities behind them."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    rates = mixing_rates(documents, labelled_languages(documents, read(spark, tables_dir, "labels")))
+    model = fit_domains(documents, labelled_languages(documents, read(spark, tables_dir, "labels")),
+                        list(LANGUAGE_WEIGHTS))
+    members = stored(with_memberships(documents, model, len(LANGUAGE_WEIGHTS)).select("doc_id", "_tokens", "_member"))
+    rates = members.withColumn("_rate", fit_rates(members, list(LANGUAGE_WEIGHTS.values())))
     return rates.select("doc_id", F.col("_tokens").cast("long").alias("tokens"),
                         *[F.col("_member")[k].alias(f"p_{name}") for k, name in enumerate(LANGUAGE_WEIGHTS)],
                         F.col("_rate").alias("rate"))
