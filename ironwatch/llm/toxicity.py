@@ -22,7 +22,7 @@ from ironwatch.llm.words import split_words
 from ironwatch.sources.tables import read
 
 #: Labelled documents of each class in the training sample.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2500
 WIDTHS, FILTERS, SIZE = (1, 2, 3), 8, 12
 #: Documents of the sample that a word must occur in to get an embedding; other words are neutral.
 MIN_DOCUMENTS = 3
@@ -73,7 +73,7 @@ class ToxicityModel:
 
 def _padded(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows with neutral words after each text, so that no filter reaches into the next, and where texts begin."""
-    out = np.zeros(len(rows) + _PAD * len(counts), np.int64)
+    out = np.zeros(len(rows) + _PAD * len(counts), np.int32)
     out[np.arange(len(rows)) + _PAD * np.repeat(np.arange(len(counts)), counts)] = rows
     return out, np.cumsum(counts + _PAD) - counts - _PAD
 
@@ -87,11 +87,13 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, languages: list[str | None]
     document scores ``share``."""
     rng = np.random.default_rng(seed)
     numbers, counts, distinct = split_words(texts)
-    hashed = np.fromiter(map(crc32, distinct), np.uint32, len(distinct))
-    document = np.repeat(np.arange(len(counts)), counts)
-    pairs = np.unique(np.stack([hashed[numbers], document]) if len(numbers) else np.zeros((2, 0)), axis=1)
-    values, word, seen = np.unique(pairs[0], return_inverse=True, return_counts=True)
-    known = values[seen >= MIN_DOCUMENTS].astype(np.uint32)
+    values, value = np.unique(np.fromiter(map(crc32, distinct), np.uint32, len(distinct)), return_inverse=True)
+    ends = np.cumsum(counts)
+    held = [np.unique(value[numbers[end - n:end]]).astype(np.int32) for end, n in zip(ends, counts)]
+    word = np.concatenate([np.empty(0, np.int32), *held])  # every word once for each text that holds it
+    document = np.repeat(np.arange(len(counts), dtype=np.int32), list(map(len, held)))
+    seen = np.bincount(word, minlength=len(values))
+    known = values[seen >= MIN_DOCUMENTS]
     model = ToxicityModel(
         known, rng.normal(0, 0.1, (len(known) + 1, SIZE)).astype(np.float32),
         {w: rng.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS},
@@ -107,8 +109,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, languages: list[str | None]
         model.shift = float(prior)
         return model
     # the first component starts from how much more often toxic training texts hold the word
-    fitted = np.isin(pairs[1], train)
-    bad = toxic[pairs[1].astype(np.int64)] == 1
+    fitted, bad = np.isin(document, train), toxic[document] == 1
     with_word = [np.bincount(word[fitted & side], minlength=len(values)) for side in (bad, ~bad)]
     odds = np.log((with_word[0] + 0.5) / (toxic[train].sum() + 1)) - np.log(
         (with_word[1] + 0.5) / ((1 - toxic[train]).sum() + 1))
