@@ -45,6 +45,8 @@ def describe(texts: pa.Array) -> np.ndarray:
     word length, the share of words that repeat the one before, and that of repeated text between line ends."""
     values, ends = text_bytes(texts)
     sizes, n = np.diff(ends), len(texts)
+    if not n:
+        return np.zeros((0, FEATURES), np.float32)
     kinds = _CLASS[values]
     runs = (kinds[:-2] * _K + kinds[1:-1]) * _K + kinds[2:] if len(kinds) > 2 else np.empty(0, np.int64)
     owner = np.repeat(np.arange(n), sizes)

@@ -50,7 +50,8 @@ _HOSTS = 5000
 
 
 def read_page(page: str | None) -> tuple[list[str | tuple], list[tuple[str, str]]]:
-    """Structure tokens of a page, and its blocks of text with the elements they stand in.  ``!`` marks furniture."""
+    """Structure tokens of a page, and its blocks of text with the elements they stand in.  ``!`` marks furniture, and
+    ``#`` a text slot, which goes by its place so that only texts in like places are aligned."""
     tokens: list = []
     blocks: list[tuple[str, str]] = []
     stack: list[str] = []
@@ -62,7 +63,7 @@ def read_page(page: str | None) -> tuple[list[str | tuple], list[tuple[str, str]
         pieces.clear()
         if text:
             blocks.append(("/".join(stack), text))
-            tokens.append("#")
+            tokens.append("#" + "/".join(stack))
 
     at = 0
     for found in _MARKUP.finditer(page):
@@ -183,18 +184,12 @@ class Wrapper:
         return cls(list(map(tuples, tokens)), texts)
 
 
-def _slots(tokens: Iterable, stack: list[str] | None = None) -> Iterator[str]:
-    stack = [] if stack is None else stack
+def _slots(tokens: Iterable) -> Iterator[str]:
     for token in tokens:
         if isinstance(token, tuple):
-            yield from _slots(token[1], stack)
-        elif token == "#":
-            yield "/".join(stack)
-        elif token.startswith("</"):
-            if token[2:-1] in stack:
-                del stack[len(stack) - 1 - stack[::-1].index(token[2:-1]):]
-        elif re.split("[.!>]", token[1:])[0] in _CONTAINERS:
-            stack.append(token[1:-1])
+            yield from _slots(token[1])
+        elif token.startswith("#"):
+            yield token[1:]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
