@@ -83,13 +83,20 @@ def page(log: DataFrame, page_no: int = 0, size: int = 20) -> DataFrame:
 def _md_text(alerts_cols: dict[str, Column]) -> Column:
     def v(c: Column) -> Column:
         return F.coalesce(c.cast("string"), F.lit("-"))
+
+    def number(pattern: str, c: Column) -> Column:
+        return F.when(c.isNotNull(), F.format_string(pattern, c)).otherwise("-")
+
+    time = F.date_format(F.timestamp_millis(alerts_cols["event_time"]), "yyyy-MM-dd HH:mm:ss")
     return F.concat(F.lit("### Equipment alert\n"),
                     F.lit("- machine: "), v(alerts_cols["machine_id"]), F.lit("\n"),
                     F.lit("- level: "), v(alerts_cols["risk_level"]), F.lit("\n"),
                     F.lit("- type: "), v(alerts_cols["alert_type"]), F.lit("\n"),
-                    F.lit("- probability: "), v(F.format_string("%.4f", alerts_cols["risk_probability"])),
+                    F.lit("- probability: "), number("%.4f", alerts_cols["risk_probability"]),
                     F.lit("\n"),
-                    F.lit("- rul: "), v(F.format_string("%.2f", alerts_cols["rul"])), F.lit("\n"),
+                    F.lit("- rul: "), number("%.2f", alerts_cols["rul"]), F.lit("\n"),
+                    F.lit("- model: "), v(alerts_cols["model_version"]), F.lit("\n"),
+                    F.lit("- time: "), v(time), F.lit("\n"),
                     F.lit("- message: "), v(F.regexp_replace(alerts_cols["message"], "\r", "")))
 
 

@@ -54,7 +54,7 @@ def tumbling_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS
     size = _positive_or_default(size_ms, DEFAULT_SIZE_MS)
     start = (F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size))).alias("window_start")
     grouped = readings.groupBy("machine_id", start).agg(*feature_aggs())
-    return grouped.select("machine_id", "window_start", (F.col("window_start") + size).alias("window_end"),
+    return grouped.select("machine_id", "window_start", F.try_add("window_start", F.lit(size).cast("bigint")).alias("window_end"),
                           *FEATURE_TABLE_COLUMNS[3:])
 
 
@@ -70,7 +70,7 @@ def sliding_window_starts(size_ms: int, slide_ms: int, ts: str = "event_time") -
 def assign_sliding_windows(readings: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
     """Each reading repeated once per sliding window that holds it, with ``window_start`` / ``window_end``."""
     exploded = readings.withColumn("window_start", F.explode(sliding_window_starts(size_ms, slide_ms)))
-    return exploded.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    return exploded.withColumn("window_end", F.try_add("window_start", F.lit(size_ms).cast("bigint")))
 
 
 def sliding_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS,
@@ -84,7 +84,7 @@ def sliding_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS,
     slide = _positive_or_default(slide_ms, DEFAULT_SLIDE_MS)
     windows = assign_sliding_windows(readings, size, slide)
     grouped = windows.groupBy("machine_id", "window_start").agg(*feature_aggs())
-    return grouped.select("machine_id", "window_start", (F.col("window_start") + size).alias("window_end"),
+    return grouped.select("machine_id", "window_start", F.try_add("window_start", F.lit(size).cast("bigint")).alias("window_end"),
                           *FEATURE_TABLE_COLUMNS[3:])
 
 

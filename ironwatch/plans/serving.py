@@ -66,8 +66,8 @@ def canary_compare(spark: SparkSession, tables_dir: str, candidate: str = "risk-
             F.max_by("y", F.struct("reviewed_at", "review_id")).alias("y"))
     j = windows.join(reviews, "alert_id").join(preds, "prediction_id")
     canary = F.pmod(F.xxhash64("machine_id"), F.lit(100)) < share
-    arm = F.when(canary & F.col("model_version").startswith(candidate), "candidate") \
-        .when(~canary & F.col("model_version").startswith(stable), "stable")
+    arm = F.when(canary & (F.col("model_version") == candidate), "candidate") \
+        .when(~canary & (F.col("model_version") == stable), "stable")
     scored = j.withColumn("arm", arm).where(F.col("arm").isNotNull())
     cm = scored.groupBy("arm").agg(
         F.count(F.lit(1)).alias("reviewed"),

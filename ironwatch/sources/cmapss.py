@@ -15,8 +15,8 @@ SETTINGS = [f"setting{i}" for i in range(1, 4)]
 SENSORS = [f"s{i}" for i in range(1, 22)]
 COLUMNS = ["unit", "cycle", *SETTINGS, *SENSORS]
 
-_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_WHOLE = r"^[+-]?[0-9]+$"
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHOLE = r"^[+-]?[0-9]+\z"
 
 
 def _file_parts(lines: DataFrame) -> DataFrame:

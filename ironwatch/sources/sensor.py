@@ -17,8 +17,8 @@ from ironwatch.schemas import SENSOR_TEXT_SCHEMA
 # Longest line the socket gateway accepts, in characters.
 MAX_GATEWAY_LINE = 262_144
 
-_INT_TEXT = r"^-?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
 
@@ -46,6 +46,13 @@ _FIELDS = [("machineId", "machine_id"), ("cycle", "cycle"), ("pressure", "pressu
            ("speed", "speed"), ("eventTime", "event_time")]
 
 
+def _only_object(text: Column) -> Column:
+    """The JSON object that makes up the whole text.  Read as the one element of a list, since the reader would
+    otherwise stop after the first object and overlook what follows it."""
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{SENSOR_TEXT_SCHEMA}>>")
+    return F.when(F.size(objects) == 1, objects[0])
+
+
 def parse_readings(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Add typed reading columns parsed from message column ``value`` (all null when the text is not a JSON
     object), keeping the columns in ``keep`` (default: all).
@@ -56,7 +63,7 @@ def parse_readings(df: DataFrame, value: str = "value", keep: list[str] | None =
     keep = list(df.columns) if keep is None else list(keep)
     stripped = df.select(*keep, strip_message(value).alias("_text"))
     is_object = F.col("_text").startswith("{") & F.col("_text").endswith("}")
-    parsed = stripped.select(*keep, F.when(is_object, F.from_json(F.col("_text"), SENSOR_TEXT_SCHEMA)).alias("_j"))
+    parsed = stripped.select(*keep, F.when(is_object, _only_object(F.col("_text"))).alias("_j"))
     texts = parsed.select(*keep, *[F.col("_j")[src].alias(f"_t_{dst}") for src, dst in _FIELDS])
     # a bare NaN / Infinity token comes back from the JSON reader as its quoted text
     unquoted = texts.select(*keep, *[

@@ -81,3 +81,13 @@ def test_gateway_rules(spark):
                 .collect()}
     total = sum(r["accepted"] + r["invalid"] for r in counters.values())
     assert total == sum(1 for r in got.values() if r["status"] != "skipped")
+
+
+def test_text_after_the_object_and_line_ends_in_numbers(spark):
+    """Made-up messages: only an object that fills the whole text is a reading."""
+    from ironwatch.sources.sensor import parse_readings
+    good = '{"machineId":3,"cycle":5,"pressure":1.5,"temperature":2,"speed":3,"eventTime":9}'
+    texts = [good, good + ' {"x":1}', good + " junk}", good + "," + good, good.replace('"cycle":5', '"cycle":"5\\n"')]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, value string")
+    rows = {r.id: (r.machine_id, r.cycle) for r in parse_readings(frame).collect()}
+    assert rows == {0: (3, 5), 1: (None, None), 2: (None, None), 3: (None, None), 4: (3, None)}

@@ -1,4 +1,4 @@
-"""Window features: the golden tumbling example, tie rules, trailing windows and the lateness rule, each against
+"""Window features: a tumbling example by hand, tie rules, trailing windows and the lateness rule, each against
 a direct computation on small made-up readings."""
 
 from __future__ import annotations
@@ -16,27 +16,28 @@ from ironwatch.plans import sensor as plans
 BASE = 1_700_000_000_000
 
 
-def golden(spark):
-    """Twelve readings of machine 1, every 500 ms, the ninth one 800 ms out of order."""
-    rows = []
-    for seq in range(12):
-        offset = 3200 if seq == 8 else (seq * 500 if seq < 8 else (seq - 1) * 500)
-        rows.append((seq, dt.datetime(2026, 1, 1) + dt.timedelta(milliseconds=seq), 1, seq + 1, 20.0 + seq,
-                     300.0 + 0.6 * seq, 800.0 + seq, BASE + offset))
-    return spark.createDataFrame(rows, "record_id bigint, arrival_ts timestamp, machine_id int, cycle int, "
-                                       "pressure double, temperature double, speed double, event_time bigint")
-
-
-def test_golden_tumbling_two_seconds(spark):
-    got = {r["window_start"]: r for r in windows.tumbling_features(golden(spark), 2000).collect()}
-    w0, w1, w2 = got[BASE], got[BASE + 2000], got[BASE + 4000]
-    assert (w0["sample_count"], w0["cycle_start"], w0["cycle_end"]) == (4, 1, 4)
-    assert w0["pressure_avg"] == pytest.approx(21.5) and w0["pressure_std"] == pytest.approx(1.118034, abs=1e-6)
-    assert w0["pressure_trend"] == pytest.approx(3.0) and w0["temperature_trend"] == pytest.approx(1.8)
-    assert (w1["sample_count"], w1["cycle_start"], w1["cycle_end"]) == (5, 5, 9)
-    assert w1["pressure_trend"] == pytest.approx(3.0)   # the latest by event time is cycle 8, not the late cycle 9
-    assert w1["pressure_min"] == 24.0 and w1["pressure_max"] == 28.0
-    assert w2["sample_count"] == 3 and w2["speed_std"] == pytest.approx(0.816497, abs=1e-6)
+READING = ("record_id bigint, arrival_ts timestamp, machine_id int, cycle int, pressure double, temperature double, "
+           "speed double, event_time bigint")
+
+
+def test_tumbling_windows_by_hand(spark):
+    """Eight readings in three windows of 3 s; the sixth arrives after its window was left."""
+    start = BASE + 1000  # a multiple of 3 s
+    readings = [(0, 12.0), (700, 15.0), (1400, 11.0), (2900, 18.0), (3300, 30.0), (2100, 14.0), (5999, 36.0), (6000, 9.0)]
+    rows = [(i, dt.datetime(2026, 1, 1, 0, 0, i), 4, i + 1, p, 100 - p, 700.0, start + at) for i, (at, p) in enumerate(readings)]
+    got = {r["window_start"] - start: r for r in windows.tumbling_features(spark.createDataFrame(rows, READING), 3000).collect()}
+    names = ("sample_count", "cycle_start", "cycle_end", "pressure_min", "pressure_max", "pressure_avg", "pressure_trend", "temperature_trend", "speed_std")
+    assert {w: tuple(r[n] for n in names) for w, r in got.items()} == {
+        0: (5, 1, 6, 11.0, 18.0, 14.0, 6.0, -6.0, 0.0), 3000: (2, 5, 7, 30.0, 36.0, 33.0, 6.0, -6.0, 0.0),
+        6000: (1, 8, 8, 9.0, 9.0, 9.0, 0.0, 0.0, 0.0)}
+    assert got[0]["pressure_std"] == pytest.approx(6 ** 0.5) and got[3000]["pressure_std"] == pytest.approx(3.0)
+
+
+def test_latest_possible_event_time_ends_no_job(spark):
+    rows = [(1, dt.datetime(2026, 1, 1), 1, 1, 1.0, 1.0, 1.0, 2**63 - 1)]
+    readings = spark.createDataFrame(rows, READING)
+    assert [r["window_end"] for r in windows.tumbling_features(readings).collect()] == [None]
+    assert windows.assign_sliding_windows(readings, 30_000, 5_000).count() == 6
 
 
 def test_trend_ties_go_to_first_delivery(spark):
