@@ -24,11 +24,11 @@ from ironwatch.llm.words import split_words, text_bytes
 from ironwatch.sources.tables import read
 
 #: Trusted texts, and as many unlabelled ones twice over, in the training sample.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2500
 PREDICT_AT = 0.3
 FOLDS, HELD_OUT = 5, 0
 HIDDEN = 24
-_TEXTS = 500
+_TEXTS = 250
 
 #: Character classes: letters, digits, white space and marks that prose uses apart; other marks by their own value.
 _GROUPS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".,;:", "!?", "'\"()-",
@@ -94,7 +94,8 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, least: float = 0.2)
 
 def fit_quality(good: pa.Array, unlabelled: pa.Array, seed: int = 11) -> QualityModel:
     """Fit on trusted and unlabelled texts.  With either sample empty every text scores 1/2."""
-    p, u = describe(good), describe(unlabelled)
+    p, u = (np.concatenate([np.zeros((0, FEATURES), np.float32), *[
+        describe(texts.slice(at, _TEXTS)) for at in range(0, len(texts), _TEXTS)]]) for texts in (good, unlabelled))
     both = np.concatenate([p, u])
     centre, scale = (both.mean(0), 1 / (both.std(0) + 0.02)) if len(both) else (np.zeros(FEATURES),
                                                                                 np.ones(FEATURES))
