@@ -105,19 +105,27 @@ def trailing_features(readings: DataFrame, size_ms: int = DEFAULT_SIZE_MS) -> Da
     """For each reading r, features over its machine's readings delivered no later than r whose arrival
     millisecond is within ``size_ms`` before r's (r included).  window_end = arrival ms of r.
 
-    A RANGE frame over the arrival millisecond would also admit readings delivered after r within the same
-    millisecond, so the frame is split in two and merged exactly:
-      * earlier milliseconds: RANGE frame [-size, -1] over the arrival millisecond (partition: machine);
-      * r's own millisecond: ROWS frame up to r in delivery order (partition: machine, millisecond).
-    The second partitioning is a refinement of the first, so both frames share one shuffle by machine_id.
+    Arrival time is cut into blocks as long as the window, so a window is the start of r's block up to r and the end
+    of the block before it.  Both parts are running aggregates, one forwards and one backwards, which cost the same
+    for every reading however many share its window, and a busy machine is spread over its blocks.
     """
     ms = F.floor(F.unix_micros(F.col("arrival_ts")) / F.lit(1000)).cast("bigint")
-    base = readings.withColumn("arrival_ms", ms)
-    same_ms = (Window.partitionBy("machine_id", "arrival_ms").orderBy("arrival_ts", "record_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = Window.partitionBy("machine_id").orderBy("arrival_ms").rangeBetween(-size_ms, -1)
-    step1 = base.select("*", *_frame_stats(same_ms, "c_"))
-    step2 = step1.select("*", *_frame_stats(before, "b_"))
+    offset = F.pmod(F.col("arrival_ms"), F.lit(size_ms + 1))
+    base = readings.withColumn("arrival_ms", ms).withColumn("_offset", offset) \
+        .withColumn("_block", F.col("arrival_ms") - F.col("_offset"))
+    block = Window.partitionBy("machine_id", "_block")
+    so_far = block.orderBy("arrival_ts", "record_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_end = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    current = base.select("record_id", "machine_id", "arrival_ms", "_block", "_offset", *_frame_stats(so_far, "c_"))
+    ends = base.select("machine_id", (F.col("_block") + size_ms + 1).alias("_block"), "_offset",
+                       *_frame_stats(to_end, "b_")).dropDuplicates(["machine_id", "_block", "_offset"])
+    ends = ends.select("machine_id", "_block", "_offset", F.struct(*ends.columns[3:]).alias("_end"))
+    # a reading needs the end of the last block from the first offset above its own
+    above = block.orderBy(F.desc("_offset"), F.col("_end").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step2 = current.unionByName(ends, allowMissingColumns=True) \
+        .withColumn("_end", F.last("_end", ignorenulls=True).over(above)) \
+        .where(F.col("arrival_ms").isNotNull()).select("*", "_end.*")
 
     nb, nc = F.coalesce(F.col("b_n"), F.lit(0)), F.col("c_n")
     n = nb + nc
