@@ -45,16 +45,14 @@ def machine_split(training: DataFrame, test_ratio: float = TEST_RATIO, seed: int
 
 def assign_split(training: DataFrame, test_ratio: float = TEST_RATIO, seed: int = DEFAULT_SEED) -> DataFrame:
     """Training rows with their split: by machine, or, for a single-machine set, a label-stratified row split."""
-    by_machine = training.join(machine_split(training, test_ratio, seed), "machine_id")
-    n_machines = training.agg(F.countDistinct("machine_id").alias("_machines"))
+    known = training.where(F.col("machine_id").isNotNull())
+    if known.select("machine_id").distinct().limit(2).count() != 1:
+        return known.join(machine_split(known, test_ratio, seed), "machine_id")
     w = Window.partitionBy("risk_label").orderBy(_hash_rank("machine_id", "window_start", seed=seed), "window_start")
     row_rank = F.row_number().over(w)
     per_label = F.count(F.lit(1)).over(Window.partitionBy("risk_label"))
     row_split = F.when(row_rank <= F.ceil(per_label * F.lit(test_ratio)), "test").otherwise("train")
-    j = by_machine.crossJoin(F.broadcast(n_machines))
-    single = j.where(F.col("_machines") == 1).withColumn("split", row_split)
-    multi = j.where(F.col("_machines") != 1)
-    return multi.unionByName(single).drop("_machines")
+    return known.withColumn("split", row_split)
 
 
 def split_summary(with_split: DataFrame) -> DataFrame:

@@ -29,8 +29,15 @@ TRAINERS = {
 }
 
 
+def _split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows in a fixed order.  Tree fitting draws rows by their place in a partition, so a rerun fits the
+    same model only if the rows lie where they lay before."""
+    rows = training_with_split(spark, tables_dir).repartition("machine_id", "window_start")
+    return materialize(rows.sortWithinPartitions("machine_id", "window_start", "window_end", "cycle_end"))
+
+
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(training_with_split(spark, tables_dir))
+    rows = _split_rows(spark, tables_dir)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -91,7 +98,7 @@ def rul_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def isolation_forest_anomaly(spark: SparkSession, tables_dir: str, trees: int = 100, sample_size: int = 256,
                              seed: int = 42) -> DataFrame:
-    rows = materialize(training_with_split(spark, tables_dir))
+    rows = _split_rows(spark, tables_dir)
     nodes = forest.fit(rows.where(F.col("split") == "train"), ["machine_id", "window_start"], MODEL_FEATURES,
                        trees, sample_size, seed)
     scored = forest.score(rows, nodes, MODEL_FEATURES, sample_size)
@@ -120,7 +127,9 @@ GRID = [(d, lr, t, s) for d in (3, 5, 7) for lr in (0.05, 0.1) for t in (100, 30
 def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int = 12, seed: int = 42
                           ) -> DataFrame:
     """Boosted-tree grid scored by validation average precision on a second machine-level split of the train
-    machines.  Fits run concurrently; validation scores of all grid points are evaluated in one aggregation."""
+    machines.  Boosting adds one tree after another, so a model of fewer trees is the start of one with more: only
+    the largest is fitted for each depth, rate and subsample.  Fits run concurrently; the validation scores of all
+    grid points are computed once and evaluated in one aggregation."""
     train, _ = _split(spark, tables_dir)
     inner = tr.machine_split(train.drop("split"), seed=seed)
     rows = ml.with_balanced_weight(ml.filled(train.drop("split").join(inner, "machine_id")), positive_ratio=True)
@@ -130,19 +139,21 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int
     pipeline_assembler = ml.assembler()
     fit_vec = pipeline_assembler.transform(fit_rows).cache()
     val_vec = pipeline_assembler.transform(val_rows)
-    maps = [{est.maxDepth: d, est.stepSize: lr, est.maxIter: t, est.subsamplingRate: s} for d, lr, t, s in GRID]
+    most = max(t for _, _, t, _ in GRID)
+    fits = sorted({(d, lr, s) for d, lr, _, s in GRID}, reverse=True)  # deep trees take longest and start first
 
-    def run(i: int):
-        return i, est.fit(fit_vec, maps[i])
+    def run(point: tuple[int, float, float]):
+        d, lr, s = point
+        return est.fit(fit_vec, {est.maxDepth: d, est.stepSize: lr, est.maxIter: most, est.subsamplingRate: s})
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = dict(pool.map(run, range(len(GRID))))
+        models = dict(zip(fits, pool.map(run, fits)))
     scored = None
-    for i, model in models.items():
-        s = model.transform(val_vec).select(F.lit(str(i)).alias("model"), F.col("risk_label").alias("y"),
-                                            vector_to_array("probability")[1].alias("p"))
-        scored = s if scored is None else scored.unionByName(s)
-    ap = ev.average_precision(scored).select(F.col("model").cast("int").alias("_i"), "average_precision")
+    for i, (d, lr, t, s) in enumerate(GRID):
+        p = ml.first_trees(models[d, lr, s], t).transform(val_vec).select(
+            F.lit(str(i)).alias("model"), F.col("risk_label").alias("y"), vector_to_array("probability")[1].alias("p"))
+        scored = p if scored is None else scored.unionByName(p)
+    ap = ev.average_precision(materialize(scored)).select(F.col("model").cast("int").alias("_i"), "average_precision")
     grid = spark.createDataFrame([(i, *g) for i, g in enumerate(GRID)],
                                  "_i int, max_depth int, learning_rate double, trees int, subsample double")
     j = grid.join(ap, "_i", "left")
@@ -218,7 +229,7 @@ def register_best(spark: SparkSession, config: DataFrame, output_dir: str, versi
 
 def model_training_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        version: str | None = None) -> DataFrame:
-    return run_training(spark, materialize(training_with_split(spark, tables_dir)), output_dir, version)
+    return run_training(spark, _split_rows(spark, tables_dir), output_dir, version)
 
 
 def incremental_retrain_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

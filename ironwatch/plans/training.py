@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ironwatch.operators import training as tr
 from ironwatch.plans.sensor import offline_warehouse_job
 from ironwatch.schemas import MODEL_FEATURES
+from ironwatch.session import materialize
 
 
 def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +20,9 @@ def machine_split(spark: SparkSession, tables_dir: str, seed: int = tr.DEFAULT_S
 
 
 def training_with_split(spark: SparkSession, tables_dir: str, seed: int = tr.DEFAULT_SEED) -> DataFrame:
-    return tr.assign_split(training_set_build(spark, tables_dir), seed=seed)
+    """The training set with its split.  The set is computed once: counting machines, splitting and every later use
+    read the kept rows instead of the sensor messages."""
+    return tr.assign_split(materialize(training_set_build(spark, tables_dir)), seed=seed)
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

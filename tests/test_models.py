@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
 from ironwatch.operators import forest, ml
+from ironwatch.operators.training import assign_split
+from ironwatch.plans.training import training_set_build, training_with_split
 from ironwatch.schemas import MODEL_FEATURES
 
 
@@ -42,6 +44,31 @@ def test_logistic_and_forest(spark):
         assert _auc(model.predict(test)) > 0.8
 
 
+def test_first_trees_equal_a_shorter_fit(spark):
+    data = ml.assembler().transform(ml.with_balanced_weight(_training(spark).coalesce(1), positive_ratio=True))
+    short, long = (ml.gbt_estimator(depth=3, trees=n, subsample=0.8).fit(data) for n in (4, 9))
+
+    def scores(model):
+        return [r["probability"] for r in model.transform(data).orderBy("window_start").select("probability").collect()]
+    assert scores(ml.first_trees(long, 4)) == scores(short) != scores(long)
+
+
+def test_split_rows_are_computed_once(spark, small_dir):
+    """What follows the split no longer reads the sensor messages, and no machine is on both sides."""
+    rows = training_with_split(spark, small_dir)
+    assert rows.inputFiles() == []
+    sides = rows.groupBy("machine_id").agg(F.countDistinct("split").alias("n")).select("n").distinct().collect()
+    assert [r["n"] for r in sides] == [1]
+    assert rows.count() == training_set_build(spark, small_dir).count()
+
+
+def test_single_machine_is_split_by_rows(spark):
+    data = _training(spark).drop("split").withColumn("machine_id", F.lit(7))
+    counts = {(r["split"], r["risk_label"]): r["count"] for r in
+              assign_split(data).groupBy("split", "risk_label").count().collect()}
+    assert counts == {("test", 0): 39, ("train", 0): 153, ("test", 1): 10, ("train", 1): 38}
+
+
 def test_isolation_forest(spark):
     data = _training(spark).drop("split")
     far = spark.createDataFrame([{"machine_id": 99, "window_start": 0, "risk_label": 0,
