@@ -57,7 +57,7 @@ def score_steps(scores: DataFrame) -> DataFrame:
 
 
 def pr_curve(scores: DataFrame) -> DataFrame:
-    steps = score_steps(scores).join(class_totals(scores).select("model", "positives"), "model")
+    steps = score_steps(scores).join(F.broadcast(class_totals(scores).select("model", "positives")), "model")
     return steps.select("model", F.col("p").alias("threshold"), "tp", "fp",
                         _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                         _div(F.col("tp"), F.col("positives")).alias("recall"))
@@ -78,7 +78,7 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     """Rank-based AUC: P(random positive outscores random negative), ties one half; null with one class."""
     steps = score_steps(scores)
     totals = class_totals(scores)
-    joined = steps.join(totals.select("model", "positives", "negatives"), "model")
+    joined = steps.join(F.broadcast(totals.select("model", "positives", "negatives")), "model")
     # negatives strictly below v = negatives - fp(v)
     wins = F.col("pos") * (F.col("negatives") - F.col("fp") + 0.5 * F.col("neg"))
     u = joined.groupBy("model", "positives", "negatives").agg(F.sum(wins).alias("_u"))
@@ -88,8 +88,8 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 
 def confusion_at(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Confusion counts at per-model thresholds ``(model, threshold)`` (several per model allowed).  The
-    threshold table is small (a few per model) and joined by model."""
-    j = scores.join(thresholds, "model")
+    threshold table has a few rows per model and is broadcast, so a model's scores stay where they are."""
+    j = scores.join(F.broadcast(thresholds), "model")
     hit = F.col("p") >= F.col("threshold")
     pos = F.col("y") == 1
     return j.groupBy("model", "threshold").agg(
