@@ -124,6 +124,18 @@ def test_repeated_passages(spark):
     assert rows[1].removed_lines == 15 - len(left) >= 4 and left[:2] == ["other", "start"]
 
 
+def test_passages_of_any_length_are_removed_whole(spark):
+    passages = {n: [f"line {i} of the passage of {n}" for i in range(n)] for n in range(2, 21)}
+    passages[3][1] = ""  # a blank line inside
+    first = "\n".join(line for n, p in passages.items() for line in [f"before {n}", *p])
+    copies = [(n * 10 + k, "\n".join([f"own {n} {k}", *p, f"end {n} {k}"])) for n, p in passages.items() for k in range(3)]
+    again = [(900, "a\na\na\na"), (901, "b\nb\nb"), (902, "\n".join(passages[9]) + "\n\n")]
+    docs = spark.createDataFrame([(1, first), *copies, *again], "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert rows == {1: (first, 0), 900: ("a\na", 2), 901: ("b\nb\nb", 0), 902: ("", 11)} | {
+        n * 10 + k: (f"own {n} {k}\nend {n} {k}", n) for n in passages for k in range(3)}
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.py", "nothing here"), ("a/b/y.py", None),
