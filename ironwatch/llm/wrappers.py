@@ -16,6 +16,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ _SIGNS = set("ad ads advert adverts advertisement advertising banner breadcrumb
              "cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
              "notices popup promo promoted promotion related replies reply respond share sharing sidebar signup skip "
              "social sponsor sponsored subscribe toolbar widget".split())
+#: A class such as "has-sidebar" or "no-header" tells what is in an element or missing there, not what it is.
+_ABOUT_CONTENT = set("has have no with without".split())
+#: How sure it is that an element is furniture: elements of NAMED and HINTED may turn out to hold the article.
+_HINTED, _NAMED, _SURE = 1, 2, 3
+#: Share of a page's text above which such an element is no furniture.
+_MOST = 0.75
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Longest run of tokens that is taken for the unit of a repetition.
@@ -52,9 +59,52 @@ _HOSTS = 5000
 def read_page(page: str | None) -> tuple[list[str | tuple], list[tuple[str, str]]]:
     """Structure tokens of a page, and its blocks of text with the elements they stand in.  ``!`` marks furniture, and
     ``#`` a text slot, which goes by its place so that only texts in like places are aligned."""
+    tokens, blocks, marks = _read(page, frozenset())
+    if around := _around_article(blocks, marks):
+        tokens, blocks, _ = _read(page, around)
+    return tokens, blocks
+
+
+def _around_article(blocks: list[tuple[str, str]], marks: list[tuple]) -> frozenset[int]:
+    """Elements that look like furniture but are built around the article: those with ``main`` in them, with most of the
+    page's text, or with the only article where little other text is left."""
+    if not any(marks):
+        return frozenset()
+    total = free = free_article = 0
+    held: dict[int, list] = {}  # sureness, characters, characters of articles, whether main is inside
+    for (place, text), above in zip(blocks, marks):
+        if any(sure == _SURE for _, sure, _ in above):
+            continue
+        total += len(text)
+        names = _names(place)
+        if not above:
+            free += len(text)
+            free_article += len(text) * ("article" in names or "main" in names)
+        for number, sure, depth in above:
+            own = held.setdefault(number, [sure, 0, 0, False])
+            own[1] += len(text)
+            own[2] += len(text) * ("article" in names[depth:])
+            own[3] |= "main" in names[depth:]
+    return frozenset(
+        number for number, (sure, chars, article, main) in held.items()
+        if main or chars > total * _MOST
+        or sure == _HINTED and not free_article and article > free)
+
+
+@lru_cache(maxsize=10_000)
+def _names(place: str) -> list[str]:
+    return [re.split("[.!]", element)[0] for element in place.split("/")]
+
+
+def _read(page: str | None, around: frozenset[int]) -> tuple[list, list[tuple[str, str]], list[tuple]]:
+    """Tokens and blocks, and for each block the marked elements above it: number, sureness and depth.  Elements with
+    a number in ``around`` are not marked."""
     tokens: list = []
     blocks: list[tuple[str, str]] = []
+    marks: list[tuple] = []
     stack: list[str] = []
+    marked: list[tuple[int, int, int]] = []
+    number = 0
     pieces: list[str] = []
     page = page or ""
 
@@ -63,6 +113,7 @@ def read_page(page: str | None) -> tuple[list[str | tuple], list[tuple[str, str]
         pieces.clear()
         if text:
             blocks.append(("/".join(stack), text))
+            marks.append(tuple(marked))
             tokens.append("#" + "/".join(stack))
 
     at = 0
@@ -77,26 +128,40 @@ def read_page(page: str | None) -> tuple[list[str | tuple], list[tuple[str, str]
             if not found[2] and name not in _VOID:
                 tokens.append(f"<{name}>")
         elif not found[2]:
-            stack.append(_element(name, found[4], stack))
+            element, sure = _element(name, found[4], stack)
+            number += 1
+            if sure and number not in around:
+                marked.append((number, sure, len(stack)))
+                element += "!"
+            stack.append(element)
             tokens.append(f"<{stack[-1]}>")
         else:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if re.split("[.!]", stack[i])[0] == name), None)
             if depth is not None:
                 tokens.append(f"</{stack[depth]}>")
                 del stack[depth:]
+                while marked and marked[-1][2] >= depth:
+                    marked.pop()
     pieces.append(page[at:])
     end_block()
-    return tokens, blocks
+    return tokens, blocks, marks
 
 
-def _element(name: str, attributes: str, stack: list[str]) -> str:
+def _element(name: str, attributes: str, stack: list[str]) -> tuple[str, int]:
+    """Name and first class of an element, and how sure it is that it is furniture (0: it is none)."""
     values = [" ".join(filter(None, m)).lower() for m in _ATTRIBUTE.findall(attributes)]
-    words = set(re.split("[^a-z]+", " ".join(values)))
-    inside = any(e.startswith(("article", "main")) for e in stack)
-    furniture = name in _FURNITURE or name == "header" and not inside or (
-        words & _SIGNS and name not in ("html", "body", "main", "article") and not (inside and words & _SIGNS <= {"header"}))
     first = re.split("[^a-z]+", values[0].strip())[0] if values else ""
-    return name + (f".{first}" if first else "") + "!" * bool(furniture)
+    label = name + (f".{first}" if first else "")
+    inside = any(e.startswith(("article", "main")) for e in stack)
+    if name in _FURNITURE or name == "header" and not inside:
+        return label, _HINTED if name in ("form", "fieldset") else _SURE
+    if not values or name in ("html", "body", "main", "article"):
+        return label, 0
+    classes = " ".join(values).split()
+    words = {w for c in classes if not _ABOUT_CONTENT & set(parts := re.split("[^a-z]+", c)) for w in parts} & _SIGNS
+    if not words or inside and words <= {"header"}:
+        return label, 0
+    return label, _NAMED if words & set(classes) else _HINTED
 
 
 def fold(tokens: Iterable) -> list:
@@ -231,7 +296,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``url``, ``html``) with ``main_text``, their columns as they were.
 
     Pages without a host in their address share one wrapper.  A null or empty page has an empty text, and so has one
-    with nothing but furniture.  Cut-off pages are read as far as they go."""
+    with nothing but menus, headers, footers and the like.  Cut-off pages are read as far as they go."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\s]*)", 1)), F.lit(""))
     wrappers = infer_wrappers(pages.select(host.alias("host"), "html")).select(
         F.col("host").alias("_host"), F.col("article").alias("_article"), F.col("other").alias("_other"))

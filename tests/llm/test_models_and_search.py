@@ -109,6 +109,23 @@ def test_main_text_of_pages(spark):
     assert wrappers.with_main_text(pages.where("false")).count() == 0
 
 
+def test_containers_around_the_article_are_no_furniture(spark):
+    """Made-up pages."""
+    side, text = "<div class='sidebar'>links</div>", "A text about bees that is longer than all the rest of its page"
+    bodies = {
+        "has": f"<div class='layout has-sidebar'>{side}<p>{text}</p></div>",
+        "no": f"<div class='no-sidebar'><article>{text}</article></div>",
+        "with": f"<div id='page' class='with-header'>{side}<main>{text}</main></div>",
+        "left": f"<div class='layout-sidebar-left'>{side}<div><p>{text}</p></div></div>",
+        "form": f"<form id='aspnetForm'><nav>menu</nav>{side}<div>{text}</div></form>",
+        "comments": f"<article>{text}</article><div class='comments'><article>{text[:50]}</article></div>",
+        "search": f"<form>find</form><div>{text}</div><div class='related-posts'><article>more</article></div>"}
+    pages = spark.createDataFrame([(k, f"http://{k}.example/", f"<html><body><nav>top</nav>{b}</body></html>")
+                                   for k, b in bodies.items()], "name string, url string, html string")
+    rows = {r.name: r.main_text for r in wrappers.with_main_text(pages).collect()}
+    assert rows == dict.fromkeys(bodies, text)
+
+
 def test_alignment_finds_repeats_and_options():
     one, two = (wrappers.fold(t.split()) for t in ("<ul> <li> # <li> # </ul> #", "<ul> <li> # </ul> <h2> #"))
     assert wrappers.align(one, two) == ["<ul>", ("+", ("<li>", "#")), "</ul>", ("?", ("<h2>",)), "#"]
