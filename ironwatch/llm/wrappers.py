@@ -19,6 +19,7 @@ from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 
 #: Longest run of tokens that is taken for the unit of a repetition.
 UNIT_TOKENS = 8
-#: Pages that must show the same text in one place before it counts as part of the template.
+#: Different pages that must show the same text in one place before it counts as part of the template.
 TEMPLATE_PAGES = 3
 #: Wrappers that a task holds before it passes them on.
 _HOSTS = 5000
@@ -206,8 +207,8 @@ def _grouped(tokens: list, groups: list[tuple]) -> list:
 
 
 class Wrapper:
-    """The wrapper of a host: ``tokens``, and for each place of text the pages that have it and its text while that
-    is always the same."""
+    """The wrapper of a host: ``tokens``, and for each place of text up to TEMPLATE_PAGES hashes of different pages that
+    have it, and the hash of its text while that is always the same.  Pages with the same text are one page."""
 
     def __init__(self, tokens: list | None = None, texts: dict[str, list] | None = None):
         self.tokens, self.texts = tokens, texts or {}
@@ -219,23 +220,25 @@ class Wrapper:
             self.seen.add(key)
             self.tokens = other.tokens if self.tokens is None else align(self.tokens, other.tokens)
         for place, (pages, text) in other.texts.items():
-            own = self.texts.setdefault(place, [0, text])
-            own[0] += pages
+            own = self.texts.setdefault(place, [[], text])
+            if len(own[0]) < TEMPLATE_PAGES:
+                own[0] = sorted({*own[0], *pages})[:TEMPLATE_PAGES]
             own[1] = text if own[1] == text else None
 
     @classmethod
     def of_page(cls, page: str | None) -> Wrapper:
         tokens, blocks = read_page(page)
         texts: dict[str, list] = {}
+        whole = xxhash.xxh3_64_intdigest("\n".join(text for _, text in blocks))
         for place, text in blocks:
-            texts[place] = [1, text[:200] if place not in texts else None]
+            texts[place] = [[whole], xxhash.xxh3_64_intdigest(text) if place not in texts else None]
         return cls(fold(tokens), texts)
 
     def places(self) -> tuple[list[str], list[str]]:
         """Where the text slots of the article stand, and all that are no furniture, for pages without an article."""
         slots = {place for place in _slots(self.tokens or []) if "!" not in place}
         changing = [p for p in slots if p not in self.texts or self.texts[p][1] is None
-                    or self.texts[p][0] < TEMPLATE_PAGES]
+                    or len(self.texts[p][0]) < TEMPLATE_PAGES]
         article = [p for p in slots if re.search("(^|/)(article|main)", p)]
         return sorted(article or changing), sorted(changing)
 
@@ -284,9 +287,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extracted_text(page: str | None, article: Iterable[str], other: Iterable[str]) -> str:
-    """The blocks of a page that stand in the given places, joined by one space."""
+    """The blocks of a page that stand in the given places, joined by one space.  A page with none there has nothing but
+    what its host repeats, and keeps all that is no furniture."""
     blocks = read_page(page)[1]
-    for places in (set(article), set(other)):
+    for places in (set(article), set(other), {place for place, _ in blocks if "!" not in place}):
         if chosen := [text for place, text in blocks if place in places]:
             return " ".join(chosen)
     return ""

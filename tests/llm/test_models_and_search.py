@@ -126,6 +126,17 @@ def test_containers_around_the_article_are_no_furniture(spark):
     assert rows == dict.fromkeys(bodies, text)
 
 
+def test_repeated_pages_keep_their_text(spark):
+    """Made-up pages without an article element: copies, a long common start, and a text that all pages share."""
+    start = "word " * 60
+    texts = {"copies": ["same text"] * 4, "start": [f"{start}{i}" for i in range(4)], "all": ["one text"] * 4}
+    pages = spark.createDataFrame([
+        (f"{k} {i}", f"http://{k}.example/{i}", f"<nav>{i if k == 'all' else 'top'}</nav><section><p>{t}</p></section>")
+        for k, v in texts.items() for i, t in enumerate(v)], "name string, url string, html string")
+    rows = {r.name: r.main_text for r in wrappers.with_main_text(pages).collect()}
+    assert rows == {f"{k} {i}": t for k, v in texts.items() for i, t in enumerate(v)}
+
+
 def test_alignment_finds_repeats_and_options():
     one, two = (wrappers.fold(t.split()) for t in ("<ul> <li> # <li> # </ul> #", "<ul> <li> # </ul> <h2> #"))
     assert wrappers.align(one, two) == ["<ul>", ("+", ("<li>", "#")), "</ul>", ("?", ("<h2>",)), "#"]
