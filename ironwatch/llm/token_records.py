@@ -72,6 +72,8 @@ class Encoder:
             self.lowers = self.full.normalizer.normalize_str(visible) == visible.lower()
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
+        self.joinable: set[str] = set()
+        self.parting: set[str] = set()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
@@ -106,13 +108,25 @@ class Encoder:
         if ascii_only:
             self._learn_parts(ascii_only, "\n".join(ascii_only).lower().split("\n"))
             words = [w for w in words if not w.isascii()]
+        if words:
+            self._sort_characters("".join(words))
+            alone = [w for w in words if not self.joinable.issuperset(w)]
+            self._learn_alone(alone)
+            words = [w for w in words if w not in self.words]
         if words:
             text = self.full.normalizer.normalize_str("\n".join(words)).split(" ")
             if len(text) == len(words):
                 self._learn_parts(words, text)
-            else:  # some word holds white space outside ASCII
+            else:
                 self._learn_alone(words)
 
+    def _sort_characters(self, text: str) -> None:
+        """Find the characters that the normalizer neither drops nor turns into white space, as it does with no-break
+        spaces and free-standing accents.  Only words of such characters can be told apart when normalised together."""
+        for c in set(text) - self.joinable - self.parting:
+            whole = self.full.normalizer.normalize_str(f"a{c}a")
+            (self.parting if whole == "aa" or len(whole.split()) != 1 else self.joinable).add(c)
+
     def _learn_parts(self, words: list[str], texts: list[str]) -> None:
         parts = [(t,) if t.isalpha() else self.pattern.findall(t) for t in texts]
         new = list({p for found in parts for p in found if p not in self.parts})

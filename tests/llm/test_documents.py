@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -107,6 +108,16 @@ def test_token_records_round_trip(spark, documents):
     assert [zlib.crc32(r.ids) for r in some] == [zlib.crc32(r.ids) for r in records if r.doc_id == 5]
 
 
+def test_white_space_outside_ascii_shifts_no_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_records.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_records.Encoder(file.read())
+    for texts in (["prix\u00a0net \u00a0 \u00e9t\u00e9"], ["prix\u00a0net", "\u00a0", "\u00e9t\u00e9 net"],
+                  ["a\u3000b\u00b4c \u2003 \u2009 \u00fcber \u00b4 \u200b \u0301 na\u00efve"]):
+        ids, counts = encoder.encode(pa.array(texts))
+        whole = [encoder.full.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(whole, []) and counts.tolist() == list(map(len, whole))
+
+
 def test_damaged_record_is_noticed():
     record = token_records.framed(np.array([5, 6, 7]), np.array([3]), 2)[0]
     assert np.frombuffer(token_records.checked_ids([record], "x")[0], "<u4").tolist() == [5, 6, 7]
