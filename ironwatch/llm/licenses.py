@@ -3,8 +3,8 @@
 Notices inside files and whole licence files are compared with templates by the cosine of their TF-IDF vectors.  A
 file without a notice inherits the licence file of the nearest folder above it.  All steps are DataFrame operations.
 
-Most lines hold common words only and cannot reach the similarity that is asked for: by the Cauchy-Schwarz inequality
-a line must share one of the heavier words of a template.  Only such lines are compared word by word.
+Most passages hold common words only and cannot reach the similarity that is asked for: by the Cauchy-Schwarz inequality
+a passage must share one of the heavier words of a template.  Only such passages are compared word by word.
 """
 
 from __future__ import annotations
@@ -40,6 +40,16 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright, CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+#: How the header of a source file puts it under a licence of the Free Software Foundation.
+TEMPLATES += [
+    (license, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+              f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+              "any later version.")
+    for license, work, name, version in [
+        ("GPL-2.0", "program", "General Public License", "2"), ("GPL-3.0", "program", "General Public License", "3"),
+        ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "program", "Affero General Public License", "3")]]
 
 
 def words(text: Column) -> Column:
@@ -78,14 +88,16 @@ def telling_words(weights: list[tuple[int, str, float]], least: float) -> list[s
 
 
 def find_notices(files: DataFrame, templates: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """``path``, ``license`` and ``similarity`` of files with a notice: the best match among their lines and, for
-    licence files, their whole text.  Words that no template holds weigh as little as the commonest word."""
+    """``path``, ``license`` and ``similarity`` of files with a notice: the best match among their lines, their
+    paragraphs (lines between such without words, as in a header comment) and, for licence files, their whole text.
+    Words that no template holds weigh as little as the commonest word."""
     weights = stored(template_weights(files, templates))
     local = [(r.template, r.word, r.weight) for r in weights.collect()]  # as small as the templates
     telling = F.array(*[F.lit(w) for w in telling_words(local, least)]) if local else F.array(F.lit(""))
     lines = F.split(F.coalesce("text", F.lit("")), r"\R")
     whole = F.when(_name("path").rlike(LICENCE_FILES), F.array(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    passages = files.select("path", F.posexplode(F.concat(lines, whole)).alias("at", "line")) \
+    paragraphs = F.filter(F.split(F.coalesce("text", F.lit("")), r"\R[^A-Za-z0-9]*\R"), lambda p: p.rlike(r"\R"))
+    passages = files.select("path", F.posexplode(F.concat(lines, paragraphs, whole)).alias("at", "line")) \
         .select("path", F.xxhash64("line").alias("passage"), words(F.col("line")).alias("words")) \
         .where(F.arrays_overlap("words", telling))
     counts = passages.select("path", "passage", F.size("words").alias("n"), F.explode("words").alias("word")) \

@@ -159,6 +159,19 @@ def test_licences_are_inherited(spark):
         "a/c/d/w.py": ("CC-BY-NC-4.0", "a/c/COPYING.txt"), "top.py": (None, None)}
 
 
+def test_notices_over_several_lines_are_found(spark):
+    header = ("/* shop.c - prices\n *\n * This {} is free software: you can redistribute it and/or modify\n"
+              " * it under the terms of the GNU {}General Public License as published by\n"
+              " * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version.\n"
+              " *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY.\n */\nint a;")
+    kinds = {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"), "LGPL-2.1": ("library", "Lesser ", "2.1"),
+             "LGPL-3.0": ("library", "Lesser ", "3"), "AGPL-3.0": ("program", "Affero ", "3")}
+    files = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("plain.c", "int b;\nint c;"),
+                                   *((f"{k}.c", header.format(*v)) for k, v in kinds.items())], "path string, text string")
+    rows = {r.path: r.license for r in licenses.scan_licenses(files).collect()}
+    assert rows == {"LICENSE": "MIT", "plain.c": "MIT"} | {f"{k}.c": k for k in kinds}
+
+
 def test_empty_tables(spark, nothing):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert simhash.near_duplicate_groups(nothing).count() == 0
