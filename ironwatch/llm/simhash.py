@@ -120,6 +120,13 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, long_li
     return groups.select(F.explode(found).alias("link")).select("link.*").distinct()
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (``fp`` and ``first_id``) with ``root``, which all fingerprints of a group share."""
+    roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
+    return stored(distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+                  .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row of ``documents``: the smallest
@@ -129,10 +136,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     null only if no member has one.  Exact copies meet in one distinct fingerprint before any list is built.
     """
     docs = stored(documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")))
-    distinct = docs.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    rooted = stored(distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-                    .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    rooted = _rooted(docs.groupBy("fp").agg(F.min("doc_id").alias("first_id")), max_bits)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("fp", "component_id")
     return docs.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
@@ -145,9 +149,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest ``doc_id``.  Documents without an id
-    stay; of rows that share the id one stays."""
-    groups = near_duplicate_groups(documents.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(documents.where("doc_id IS NULL"))
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``; one without an id stays only if
+    no other of its group has one.  Rows that share an id are told apart by their texts."""
+    row = F.xxhash64("text")
+    docs = stored(documents.select("doc_id", row.alias("_row"),
+                                   fingerprint_column(F.col("text"), SHINGLE_WORDS).alias("fp")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = _rooted(docs.groupBy("fp").agg(F.min(place).alias("first_id")), MAX_BITS) \
+        .groupBy("root").agg(F.min("first_id").alias("first")) \
+        .select(F.col("first.doc_id").alias("_doc"), F.col("first._row").alias("_text"))
+    named = documents.withColumn("_row", row)
+    return named.join(kept, named["doc_id"].eqNullSafe(F.col("_doc")) & (named["_row"] == F.col("_text")), "left_semi") \
+        .dropDuplicates(["doc_id", "_row"]).drop("_row")

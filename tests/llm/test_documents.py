@@ -51,8 +51,14 @@ def test_long_lists_lose_no_link(spark):
 def test_one_document_of_each_group_stays(documents):
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
-    assert len(ids) == len(set(ids)) and 5 in ids and not {60, 61} & set(ids)
+    rows = [(r.doc_id, r.text) for r in kept.collect()]
+    ids = {i for i, _ in rows}
+    assert len(rows) == len(set(rows)) and 5 in ids and not {60, 61, None} & ids
+    assert (4, "another text under a known id") in rows and sum(i == 4 for i, _ in rows) == 2
+    prints = [plain_fingerprint(t) for _, t in rows]
+    everything = [plain_fingerprint(r.text) for r in documents.collect()]
+    assert all((a ^ b).bit_count() > 3 for i, a in enumerate(prints) for b in prints[:i])
+    assert all(any((a ^ b).bit_count() <= 3 for b in prints) for a in everything)
 
 
 def test_benchmark_windows(spark):
