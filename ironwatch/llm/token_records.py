@@ -7,16 +7,15 @@ A file is a run of records, each framed so that a reader can skip, check or star
     data   number of ids and bytes of an id, 4 bytes each; the token ids of one document; zeros up to 4 bytes
     masked CRC-32C of the data   4 bytes
 
-All numbers are unsigned and little-endian.  Ids take 2 bytes where the vocabulary allows it.  This is the framing that TFRecord readers expect.  Documents are range-partitioned by id, so each task writes one
-file and files follow each other in document order.  The index (Parquet, one row per document) names the file and
+All numbers are unsigned and little-endian.  Ids take 2 bytes where the vocabulary allows it.  This is the framing
+that TFRecord readers expect.  Documents are range-partitioned by id, so each task writes one file and files follow
+each other in document order.  The index (Parquet, one row per document) names the file and
 offset of every record; Spark commits it, and only files it names count.  A task that is repeated after a lost
 executor writes a new file, so a half-written one is never read.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,133 +24,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
+from ironwatch.llm.encoding import default_tokenizer, encoder, slices, with_end
 from ironwatch.llm.storage import shared_folder
 from ironwatch.sources.tables import read
 
 END_ID = 1
-TOKENIZER_FILE = "word_bpe_49k.json"
 _INDEX = "doc_id long, part int, file string, offset long, bytes long, n_tokens long, tokens_before long"
-#: Texts that are encoded together, and known words that a task keeps.
-_TEXTS, _KNOWN = 2500, 600_000
+#: Records that are read together.
+_RECORDS = 2500
 #: Bytes of a record besides its ids: the frame, and the two numbers before the ids.
 _FRAME, _HEAD = 16, 8
 
 
-# ---------------------------------------------------------------- tokens
-
-class Encoder:
-    """Texts to token ids.
-
-    A tokenizer that first picks parts of words out of the text by a pattern, with white space removed, encodes each
-    part alike wherever it stands.  Such parts are encoded once and looked up afterwards, which is several times
-    faster on long texts.  Any other tokenizer encodes whole texts."""
-
-    def __init__(self, spec: str):
-        self.full = Tokenizer.from_str(spec)
-        rules = json.loads(spec)
-        steps = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])
-        suffix = rules["model"].get("end_of_word_suffix")
-        self.by_part = bool(suffix and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-                            and "Regex" in steps[0]["pattern"] and [s["type"] for s in steps[1:]] == ["ByteLevel"])
-        if self.by_part:
-            self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
-            self.special = [t["content"] for t in rules["added_tokens"]]
-            self.part = Tokenizer(self.full.model)
-            self.part.pre_tokenizer = pre_tokenizers.Sequence([
-                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-            self.last = np.zeros(self.full.get_vocab_size(), bool)  # tokens that end a part
-            self.last[[i for t, i in rules["model"]["vocab"].items() if t.endswith(suffix)]] = True
-            visible = "".join(map(chr, range(33, 127)))
-            self.lowers = self.full.normalizer.normalize_str(visible) == visible.lower()
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
-        self.joinable: set[str] = set()
-        self.parting: set[str] = set()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
-        if not self.by_part:
-            ids = [np.array(e.ids, np.uint32)
-                   for e in self.full.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.words) > _KNOWN:
-            self.words = {"": b""}
-        if len(self.parts) > _KNOWN:
-            self.parts = {}
-        self._learn([w for w in distinct if w not in self.words])
-        known = list(map(self.words.__getitem__, distinct))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        table = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array(np.frombuffer(b"".join(known), np.uint32)))
-        until = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
-        starts = split.offsets.to_numpy()
-        return table.take(words.indices).flatten().to_numpy(), np.diff(until[starts - starts[0]])
-
-    def _learn(self, words: list[str]) -> None:
-        together = "\n".join(words)
-        if any(s in together for s in self.special):
-            odd = [w for w in words if any(s in w for s in self.special)]
-            self._learn_alone(odd)
-            words = [w for w in words if w not in self.words]
-        ascii_only = self.lowers and [w for w in words if w.isascii()]
-        if ascii_only:
-            self._learn_parts(ascii_only, "\n".join(ascii_only).lower().split("\n"))
-            words = [w for w in words if not w.isascii()]
-        if words:
-            self._sort_characters("".join(words))
-            alone = [w for w in words if not self.joinable.issuperset(w)]
-            self._learn_alone(alone)
-            words = [w for w in words if w not in self.words]
-        if words:
-            text = self.full.normalizer.normalize_str("\n".join(words)).split(" ")
-            if len(text) == len(words):
-                self._learn_parts(words, text)
-            else:
-                self._learn_alone(words)
-
-    def _sort_characters(self, text: str) -> None:
-        """Find the characters that the normalizer neither drops nor turns into white space, as it does with no-break
-        spaces and free-standing accents.  Only words of such characters can be told apart when normalised together."""
-        for c in set(text) - self.joinable - self.parting:
-            whole = self.full.normalizer.normalize_str(f"a{c}a")
-            (self.parting if whole == "aa" or len(whole.split()) != 1 else self.joinable).add(c)
-
-    def _learn_parts(self, words: list[str], texts: list[str]) -> None:
-        parts = [(t,) if t.isalpha() else self.pattern.findall(t) for t in texts]
-        new = list({p for found in parts for p in found if p not in self.parts})
-        rows = [" ".join(new[at:at + 1000]) for at in range(0, len(new), 1000)]
-        ids = np.array([i for e in self.part.encode_batch_fast(rows, add_special_tokens=False) for i in e.ids], "<u4")
-        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
-        if len(ends) != len(new):
-            raise ValueError("the tokenizer does not end every part of a word with its suffix")
-        data = ids.tobytes()
-        self.parts.update(zip(new, [data[start:end] for start, end in zip([0, *ends], ends)]))
-        known = self.parts
-        self.words.update((w, known[f[0]] if len(f) == 1 else b"".join([known[p] for p in f]))
-                          for w, f in zip(words, parts))
-
-    def _learn_alone(self, words: list[str]) -> None:
-        encoded = self.full.encode_batch_fast(words, add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
-
-
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> Encoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-    return Encoder(spec)
-
-
 # ---------------------------------------------------------------- checksums
 
 @lru_cache(maxsize=None)
@@ -239,13 +128,6 @@ def checked_ids(records: list[bytes], name: str) -> list[bytes]:
     return [i.astype("<u4").tobytes() for i in ids]
 
 
-def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same documents with ``end_id`` after each."""
-    out = np.full(len(ids) + len(counts), end_id, np.uint32)
-    out[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
-    return out, counts + 1
-
-
 def write_token_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Encode ``doc_id`` and ``text`` of every document, append ``end_id`` and write record files in ascending
     ``doc_id`` order below ``folder``, which must not hold records yet.  Returns the index: ``doc_id``, ``part``
@@ -260,17 +142,16 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer: str, end_i
         spec = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(spec.value), TaskContext.get().partitionId()
+        encoding, part = encoder(spec.value), TaskContext.get().partitionId()
         name, out, offset, before = f"{part:06d}-{uuid.uuid4().hex}.tokens", None, 0, 0
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS):
+            for rows in slices(batch):
                 if out is None:
                     store, path = _open(folder)
                     store.create_dir(f"{path}/data", recursive=True)
                     out = store.open_output_stream(f"{path}/data/{name}")
-                rows = batch.slice(at, _TEXTS)
-                ids, counts = with_end(*encoder.encode(pc.fill_null(rows["text"], "")), end_id)
-                width = 2 if max(encoder.full.get_vocab_size(), end_id + 1) <= 65536 else 4
+                ids, counts = with_end(*encoding.encode(pc.fill_null(rows["text"], "")), end_id)
+                width = 2 if max(encoding.full.get_vocab_size(), end_id + 1) <= 65536 else 4
                 out.write(b"".join(framed(ids, counts, width)))
                 sizes = record_sizes(counts, width)
                 yield pa.RecordBatch.from_pydict({
@@ -303,8 +184,8 @@ def read_token_records(spark: SparkSession, folder: str, index: DataFrame | None
         for batch in batches:
             for name, rows in batch.groupby("file", sort=False):
                 with store.open_input_file(f"{path}/data/{name}") as file:
-                    for at in range(0, len(rows), _TEXTS):
-                        part = rows.iloc[at:at + _TEXTS]
+                    for at in range(0, len(rows), _RECORDS):
+                        part = rows.iloc[at:at + _RECORDS]
                         yield pd.DataFrame({"doc_id": part["doc_id"], "start": part["start"],
                                             "ids": _records(file, part["offset"], part["bytes"], name)})
 
@@ -332,7 +213,7 @@ def token_digests(documents: DataFrame, tokenizer: str | None = None) -> DataFra
     ``ids_crc32`` of each record read back.  ``tokenizer`` defaults to the word tokenizer in TOKENIZER_DIR."""
     spark = documents.sparkSession
     folder = shared_folder(spark, "tokens")
-    write_token_records(documents, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    write_token_records(documents, folder, tokenizer or default_tokenizer())
     records = read_token_records(spark, folder)
     return records.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.crc32("ids").alias("ids_crc32"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import random
 import re
 import zlib
 
@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from ironwatch.llm import decontaminate, licenses, line_chunks, simhash, token_records
+from ironwatch.llm import decontaminate, encoding, licenses, line_chunks, simhash, token_records
 from ironwatch.llm.storage import shared_folder
 
 
@@ -98,7 +98,7 @@ def test_checksums():
 
 
 def test_token_records_round_trip(spark, documents):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], token_records.TOKENIZER_FILE)
+    path = encoding.default_tokenizer()
     folder = shared_folder(spark, "test")
     index = token_records.write_token_records(documents, folder, path)
     records = token_records.read_token_records(spark, folder).orderBy("start").collect()
@@ -115,8 +115,8 @@ def test_token_records_round_trip(spark, documents):
 
 
 def test_white_space_outside_ascii_shifts_no_words():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_records.TOKENIZER_FILE), encoding="utf-8") as file:
-        encoder = token_records.Encoder(file.read())
+    with open(encoding.default_tokenizer(), encoding="utf-8") as file:
+        encoder = encoding.Encoder(file.read())
     for texts in (["prix\u00a0net \u00a0 \u00e9t\u00e9"], ["prix\u00a0net", "\u00a0", "\u00e9t\u00e9 net"],
                   ["a\u3000b\u00b4c \u2003 \u2009 \u00fcber \u00b4 \u200b \u0301 na\u00efve"]):
         ids, counts = encoder.encode(pa.array(texts))
@@ -124,6 +124,24 @@ def test_white_space_outside_ascii_shifts_no_words():
         assert ids.tolist() == sum(whole, []) and counts.tolist() == list(map(len, whole))
 
 
+def test_encoder_agrees_with_the_tokenizer_on_any_text():
+    with open(encoding.default_tokenizer(), encoding="utf-8") as file:
+        encoder = encoding.Encoder(file.read())
+    random.seed(2)
+    signs = "ab'sStTrReEvVmMlLdD12 .,-\n\t\u0327\u0301éİıßǅΣς٣½中あ\u1161\u1100\u200d\ufeff\x1c\x85\u3000😀ﬁ’क\u093f"
+    texts = ["".join(random.choices(signs, k=random.randint(0, 30))) for _ in range(5000)]
+    texts += ["", " ", "'re", "''s", "<|endoftext|>", "a<|startoftext|>b <|endoftext|", "long" * 5000, "I've we'll " * 3000]
+    ids, counts = encoder.encode(pa.array(texts))
+    whole = [encoder.full.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(whole, []) and counts.tolist() == list(map(len, whole))
+
+
+def test_slices_hold_whole_texts():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 5, None, "b" * 50, "", "c" * 6, "d" * 6]})
+    parts = [s["text"].to_pylist() for s in encoding.slices(batch, size=12)]
+    assert sum(parts, []) == batch["text"].to_pylist() and len(parts) == 3
+
+
 def test_damaged_record_is_noticed():
     record = token_records.framed(np.array([5, 6, 7]), np.array([3]), 2)[0]
     assert np.frombuffer(token_records.checked_ids([record], "x")[0], "<u4").tolist() == [5, 6, 7]
