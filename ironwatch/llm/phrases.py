@@ -68,6 +68,10 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
                 yield lang.as_py(), rows["text"].filter(pc.equal(rows["lang"], lang))
 
 
+def _repeated(text: str, count: int) -> pa.Array:
+    return pa.array([text] * count, pa.string())
+
+
 def word_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     """``lang``, ``word`` and ``count`` of the words that occur ``least`` times in a language, and with a null word the
     number of all its words."""
@@ -76,7 +80,7 @@ def word_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
             words, numbers, _ = words_of(texts)
             counts = np.append(np.bincount(numbers, minlength=len(words)), len(numbers))
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * len(counts), "count": counts,
+                "lang": _repeated(lang, len(counts)), "count": counts,
                 "word": pa.concat_arrays([words.cast(pa.string()), pa.nulls(1, pa.string())])})
 
     return documents.mapInArrow(count, "lang string, count long, word string").groupBy("lang", "word") \
@@ -127,10 +131,10 @@ def _suffixes(documents: DataFrame, counts: DataFrame) -> DataFrame:
             known = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
             joined = pc.binary_join_element_wise(*[known.take(pa.array(rows[:, k])) for k in range(WORDS)], " ")
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * len(rows), "words": pc.ascii_rtrim(joined, " "), "count": amounts,
-                "lead": lead.astype(np.int32), "route": route.view(np.int64)})
+                "lang": _repeated(lang, len(rows)), "words": pc.ascii_rtrim(joined, " "), "count": amounts,
+                "lead": lead.astype(np.int32), "route": (route >> np.uint64(32)).astype(np.uint32).view(np.int32)})
 
-    return documents.mapInArrow(cut, "lang string, words string, count long, lead int, route long")
+    return documents.mapInArrow(cut, "lang string, words string, count long, lead int, route int")
 
 
 def _distinct_suffixes(numbers: np.ndarray, begins: np.ndarray, frequent: np.ndarray, none: int) \
@@ -233,7 +237,7 @@ def _sorted_counts(rows: pa.Table, lang: str, lead: int, least: int) -> pa.Recor
     known = pa.concat_arrays([pa.array([""]), words.dictionary])
     columns = [known.take(pa.array(np.where(k < length, keys[row, k], 0))) for k in range(WORDS)]
     phrases = pc.ascii_rtrim(pc.binary_join_element_wise(*columns, " "), " ")
-    return pa.RecordBatch.from_pydict({"lang": [lang] * len(row), "phrase": phrases, "count": count})
+    return pa.RecordBatch.from_pydict({"lang": _repeated(lang, len(row)), "phrase": phrases, "count": count})
 
 
 # ---------------------------------------------------------------- scores

@@ -84,5 +84,12 @@ def test_parts_of_equal_words():
     assert found == {(1, 2): 4, (1, 2, 3): 2, (1, 2, 4): 2, (1, 2, 4, 5): 2}
 
 
+def test_words_are_frequent_but_no_phrase_is(spark):
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(30)]
+    frame = spark.createDataFrame([("en", " ".join(rng.choices(words, k=1200)))], "lang string, text string")
+    assert phrases.collocations(frame).count() == 0
+
+
 def test_no_texts(spark, nothing):
     assert phrases.collocations(nothing).count() == 0
