@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _root(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``.  A session without one runs on a single machine, as in tests, and
-    gets a temporary folder."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="ironwatch-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+from ironwatch.session import work_folder
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own for one result; nothing is there yet."""
-    return f"{_root(spark).rstrip('/')}/ironwatch-{purpose}-{uuid.uuid4().hex}"
+    return work_folder(spark, purpose)
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the shared folder, so that later steps neither repeat its work nor depend
     on the executors that did it.  Spark removes the files once the frame is no longer in use, where
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on."""
-    _root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_folder(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
