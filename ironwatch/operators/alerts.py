@@ -5,17 +5,18 @@
 * consecutive pattern: two directly successive at-risk predictions of a machine less than two minutes apart;
 * multi-window rules: three successive windows over a threshold, sudden pressure-spread jumps, falling life.
 
-Sequence rules use ``lag`` over (window_end, prediction_id) per machine.  Their window partitions are keyed by
-machine, so every rule costs one shuffle by machine_id and one sort; several rules over the same ordering share it.
+Sequence rules look at the rows before each prediction of a machine, by (window_end, prediction_id), in blocks of time,
+so a busy machine is spread over many tasks.
 When several predictions (model versions) give the same alert id, the smaller prediction_id wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironwatch.functions.exprs import zero_if_null
+from ironwatch.operators.sequences import with_previous
 
 ALERT_OUT = ["alert_id", "machine_id", "event_time", "risk_probability", "rul", "risk_level", "alert_type",
              "message", "source", "status", "model_version"]
@@ -85,19 +86,13 @@ def feature_alerts(pred: DataFrame) -> DataFrame:
     return _one_per_id(out, ALERT_OUT)
 
 
-def _by_machine():
-    return Window.partitionBy("machine_id").orderBy("window_end", "prediction_id")
-
-
 def consecutive_alerts(pred: DataFrame, within_ms: int = CONSECUTIVE_WITHIN_MS) -> DataFrame:
     """Pattern alert for every pair of neighbouring predictions both at risk and less than ``within_ms`` apart."""
-    w = _by_machine()
-    prev = pred.select("machine_id", "window_end", "prediction_id", "risk_label", "risk_probability", "rul",
-                       "risk_level", "model_version",
-                       F.lag("risk_label").over(w).alias("p_label"), F.lag("window_end").over(w).alias("p_end"),
-                       F.lag("risk_probability").over(w).alias("p_prob"), F.lag("rul").over(w).alias("p_rul"))
-    pairs = prev.where((F.col("risk_label") == 1) & (F.col("p_label") == 1)
-                       & (F.col("window_end") - F.col("p_end") < within_ms))
+    known = pred.select("machine_id", "window_end", "prediction_id", "risk_label", "risk_probability", "rul",
+                        "risk_level", "model_version")
+    pairs = with_previous(known, ["risk_label", "window_end", "risk_probability", "rul"]).where(
+        (F.col("risk_label") == 1) & (F.col("_p1.risk_label") == 1)
+        & (F.col("window_end") - F.col("_p1.window_end") < within_ms))
     cols = ["alert_id", "machine_id", "event_time", "risk_probability", "rul", "risk_level", "alert_type", "source",
             "status", "model_version"]
     out = pairs.select(
@@ -105,8 +100,8 @@ def consecutive_alerts(pred: DataFrame, within_ms: int = CONSECUTIVE_WITHIN_MS)
         F.concat(F.lit("cep-consecutive-"), F.col("machine_id").cast("string"), F.lit("-"),
                  F.col("window_end").cast("string")).alias("alert_id"),
         "machine_id", F.col("window_end").alias("event_time"),
-        F.greatest("risk_probability", "p_prob").alias("risk_probability"),
-        F.least("rul", "p_rul").alias("rul"), "risk_level",
+        F.greatest("risk_probability", "_p1.risk_probability").alias("risk_probability"),
+        F.least("rul", "_p1.rul").alias("rul"), "risk_level",
         F.lit("CEP_CONSECUTIVE_HIGH_RISK").alias("alert_type"), F.lit("FLINK_CEP").alias("source"),
         F.lit("OPEN").alias("status"), "model_version")
     return _one_per_id(out, cols)
@@ -124,10 +119,9 @@ _RUN_COLS = ["alert_id", "machine_id", "event_time", "risk_probability", "rul",
 
 
 def _run_of_three(pred: DataFrame, cond: Column, kind: str, slug: str, level: str) -> DataFrame:
-    w = _by_machine()
-    flagged = pred.withColumn("_hit", F.coalesce(cond, F.lit(False)))
-    runs = flagged.withColumn("_p1", F.lag("_hit", 1).over(w)).withColumn("_p2", F.lag("_hit", 2).over(w))
-    hits = runs.where(F.col("_hit") & F.col("_p1") & F.col("_p2"))
+    flagged = pred.select("machine_id", "window_end", "prediction_id", "risk_probability", "rul",
+                          F.coalesce(cond, F.lit(False)).alias("_hit"))
+    hits = with_previous(flagged, ["_hit"], 2).where(F.col("_hit") & F.col("_p1._hit") & F.col("_p2._hit"))
     return hits.select(
         F.concat(F.lit(f"feature-{slug}-"), F.col("machine_id").cast("string"), F.lit("-"),
                  F.col("window_end").cast("string")).alias("alert_id"),
@@ -151,42 +145,35 @@ def temperature_rise_3x(pred: DataFrame) -> DataFrame:
 def pressure_jump(pred: DataFrame, ratio: float = 2.0, min_std: float = 1.0) -> DataFrame:
     """MEDIUM alert when a machine's pressure deviation at least ``ratio``-folds from its previous window and
     reaches ``min_std``."""
-    w = _by_machine()
-    std = zero_if_null("pressure_std")
-    prev = pred.withColumn("_std", std).withColumn("_prev_std", F.lag(std).over(w))
-    hits = prev.where(F.col("_prev_std").isNotNull() & (F.col("_std") >= min_std)
-                      & (F.col("_std") >= F.col("_prev_std") * ratio))
+    spread = pred.select("machine_id", "window_end", "prediction_id", "risk_probability", "rul",
+                         zero_if_null("pressure_std").alias("_std"))
+    hits = with_previous(spread, ["_std"]).where(
+        (F.col("_std") >= min_std) & (F.col("_std") >= F.col("_p1._std") * ratio))
     out = hits.select(
         F.concat(F.lit("feature-pressure_jump-"), F.col("machine_id").cast("string"), F.lit("-"),
                  F.col("window_end").cast("string")).alias("alert_id"),
         "machine_id", F.col("window_end").alias("event_time"), "risk_probability", "rul",
         F.lit("MEDIUM").alias("risk_level"), F.lit("PRESSURE_JUMP").alias("alert_type"),
-        F.col("_prev_std").alias("previous_std"), F.col("_std").alias("current_std"), "prediction_id")
+        F.col("_p1._std").alias("previous_std"), F.col("_std").alias("current_std"), "prediction_id")
     return _one_per_id(out, [*_RUN_COLS, "previous_std", "current_std"])
 
 
 def rul_drop(pred: DataFrame, windows: int = 3) -> DataFrame:
     """HIGH alert when remaining life (non-null, not the -1 sentinel) strictly falls over ``windows`` successive
     predictions of a machine."""
-    w = _by_machine()
-    known = pred.where(F.col("rul").isNotNull() & (F.col("rul") >= 0))
-    with_lags = known
-    conds = []
-    for i in range(1, windows):
-        with_lags = with_lags.withColumn(f"_r{i}", F.lag("rul", i).over(w))
-    for i in range(1, windows):
-        newer = F.col("rul") if i == 1 else F.col(f"_r{i - 1}")
-        conds.append(newer < F.col(f"_r{i}"))
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    hits = with_lags.where(F.coalesce(cond, F.lit(False)))
+    known = pred.where(F.col("rul").isNotNull() & (F.col("rul") >= 0)) \
+        .select("machine_id", "window_end", "prediction_id", "risk_probability", "rul")
+    lives = ["rul", *[f"_p{i}.rul" for i in range(1, windows)]]
+    falls = F.lit(True)
+    for newer, older in zip(lives, lives[1:]):
+        falls = falls & (F.col(newer) < F.col(older))
+    hits = with_previous(known, ["rul"], windows - 1).where(falls)
     out = hits.select(
         F.concat(F.lit("feature-rul_drop-"), F.col("machine_id").cast("string"), F.lit("-"),
                  F.col("window_end").cast("string")).alias("alert_id"),
         "machine_id", F.col("window_end").alias("event_time"), "risk_probability", "rul",
         F.lit("HIGH").alias("risk_level"), F.lit("RUL_DROP").alias("alert_type"),
-        F.col(f"_r{windows - 1}").alias("rul_before"), "prediction_id")
+        F.col(lives[-1]).alias("rul_before"), "prediction_id")
     return _one_per_id(out, [*_RUN_COLS, "rul_before"])
 
 

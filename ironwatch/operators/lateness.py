@@ -19,6 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 60_000
+#: Rows that are ordered in one task.
+BUCKET_ROWS = 1_000_000
+
+
+def bucket_length(df: DataFrame, rows: int = BUCKET_ROWS) -> int:
+    """Milliseconds of delivery that hold about ``rows`` rows in the busiest minute, a minute at most."""
+    minute = F.floor(F.unix_micros("arrival_ts") / F.lit(DEFAULT_BUCKET_MS * 1000))
+    most = df.groupBy(minute.alias("minute")).count().agg(F.max("count")).first()[0] or 1
+    return max(1, min(DEFAULT_BUCKET_MS, DEFAULT_BUCKET_MS * rows // most))
 
 
 def max_before(df: DataFrame, value: str = "event_time", out: str = "max_before",
@@ -38,5 +47,7 @@ def max_before(df: DataFrame, value: str = "event_time", out: str = "max_before"
 
 
 def kept_in_window(bound_ms: int, watermark: str = "max_before", window_end: str = "window_end"):
-    """A reading stays in its window unless window_end <= watermark - bound."""
-    return F.col(watermark).isNull() | (F.col(window_end) > F.col(watermark) - F.lit(bound_ms))
+    """A reading stays in its window unless window_end <= watermark - bound.  A window at the end of time, whose end is
+    null because it exceeds 64 bits, is never late."""
+    return F.col(watermark).isNull() | F.col(window_end).isNull() \
+        | (F.col(window_end) > F.col(watermark) - F.lit(bound_ms))

@@ -38,6 +38,13 @@ PLANS = {
 DEFAULT_PLAN = ("Perform a routine inspection", "inspection kit")
 
 
+def default_library(spark: SparkSession) -> DataFrame:
+    """The built-in cases."""
+    return spark.createDataFrame(
+        [(i + 1, *c) for i, c in enumerate(DEFAULT_CASES)],
+        "case_rank int, case_id string, risk_probability double, rul double, risk_level string, alert_type string")
+
+
 def case_library(recommendations: DataFrame, alerts: DataFrame, size: int = LIBRARY_SIZE) -> DataFrame:
     """The ``size`` newest recommendations joined to their current alert, numbered from the newest; the built-in
     cases when that leaves nothing."""
@@ -50,11 +57,8 @@ def case_library(recommendations: DataFrame, alerts: DataFrame, size: int = LIBR
                            F.col("alert_id").alias("case_id"),
                            F.coalesce("risk_probability", F.lit(0.0)).alias("risk_probability"),
                            F.coalesce("rul", F.lit(0.0)).alias("rul"), "risk_level", "alert_type")
-    spark = recommendations.sparkSession
-    defaults = spark.createDataFrame(
-        [(i + 1, *c) for i, c in enumerate(DEFAULT_CASES)],
-        "case_rank int, case_id string, risk_probability double, rul double, risk_level string, alert_type string")
     found = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    defaults = default_library(recommendations.sparkSession)
     fallback = defaults.crossJoin(F.broadcast(found)).where(F.col("_n") == 0).drop("_n")
     return ranked.unionByName(fallback)
 

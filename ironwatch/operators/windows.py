@@ -49,15 +49,26 @@ def _positive_or_default(value: int | None, default: int) -> int:
     return default if value is None or value <= 0 else int(value)
 
 
+def _window_end(size_ms: int) -> Column:
+    """Null where the end of a window exceeds 64 bits."""
+    return F.try_add("window_start", F.lit(size_ms).cast("bigint"))
+
+
 def tumbling_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS) -> DataFrame:
     """One feature row per machine and non-empty tumbling window aligned to the epoch."""
     size = _positive_or_default(size_ms, DEFAULT_SIZE_MS)
     start = (F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size))).alias("window_start")
     grouped = readings.groupBy("machine_id", start).agg(*feature_aggs())
-    return grouped.select("machine_id", "window_start", F.try_add("window_start", F.lit(size).cast("bigint")).alias("window_end"),
+    return grouped.select("machine_id", "window_start", _window_end(size).alias("window_end"),
                           *FEATURE_TABLE_COLUMNS[3:])
 
 
+def assign_tumbling_window(readings: DataFrame, size_ms: int) -> DataFrame:
+    """Each reading with the ``window_start`` and ``window_end`` of its tumbling window."""
+    start = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size_ms))
+    return readings.withColumn("window_start", start).withColumn("window_end", _window_end(size_ms))
+
+
 def sliding_window_starts(size_ms: int, slide_ms: int, ts: str = "event_time") -> Column:
     """Array of the starts of every window [s, s + size) that holds ``ts``; starts are multiples of ``slide``."""
     last = F.col(ts) - F.pmod(F.col(ts), F.lit(slide_ms))
@@ -70,7 +81,7 @@ def sliding_window_starts(size_ms: int, slide_ms: int, ts: str = "event_time") -
 def assign_sliding_windows(readings: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
     """Each reading repeated once per sliding window that holds it, with ``window_start`` / ``window_end``."""
     exploded = readings.withColumn("window_start", F.explode(sliding_window_starts(size_ms, slide_ms)))
-    return exploded.withColumn("window_end", F.try_add("window_start", F.lit(size_ms).cast("bigint")))
+    return exploded.withColumn("window_end", _window_end(size_ms))
 
 
 def sliding_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS,
@@ -84,7 +95,7 @@ def sliding_features(readings: DataFrame, size_ms: int | None = DEFAULT_SIZE_MS,
     slide = _positive_or_default(slide_ms, DEFAULT_SLIDE_MS)
     windows = assign_sliding_windows(readings, size, slide)
     grouped = windows.groupBy("machine_id", "window_start").agg(*feature_aggs())
-    return grouped.select("machine_id", "window_start", F.try_add("window_start", F.lit(size).cast("bigint")).alias("window_end"),
+    return grouped.select("machine_id", "window_start", _window_end(size).alias("window_end"),
                           *FEATURE_TABLE_COLUMNS[3:])
 
 

@@ -134,7 +134,8 @@ def alerts_by_status(spark: SparkSession, tables_dir: str, status: str | None =
 def risk_history(spark: SparkSession, tables_dir: str, machine_id: int = 7, limit: int = 50) -> DataFrame:
     preds = state.prediction_upsert(spark, tables_dir).where(F.col("machine_id") == machine_id)
     n = clamp_api_limit(limit)
-    return top_ranked(preds, [F.desc("window_end"), F.asc("prediction_id")], n).select(
+    order = [F.desc("window_end"), F.desc("event_time"), F.desc("prediction_id")]
+    return top_ranked(preds, order, n).select(
         "rank", "prediction_id", "window_end", "risk_probability", "risk_label", "risk_level", "rul")
 
 
@@ -238,9 +239,9 @@ FROM {_A} a ORDER BY created_at DESC, alert_id LIMIT 50
 """
 
 RISK_HISTORY_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY window_end DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
-       window_end, risk_probability, risk_label, risk_level, rul
-FROM {_P} p WHERE machine_id = 7 ORDER BY window_end DESC, prediction_id LIMIT 50
+SELECT CAST(row_number() OVER (ORDER BY window_end DESC, event_time DESC, prediction_id DESC) AS INTEGER) AS rank,
+       prediction_id, window_end, risk_probability, risk_label, risk_level, rul
+FROM {_P} p WHERE machine_id = 7 ORDER BY window_end DESC, event_time DESC, prediction_id DESC LIMIT 50
 """
 
 RECOMMENDATIONS_LOOKUP_SQL = f"""

@@ -163,16 +163,14 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int
 
 
 def _evaluate_models(test_scores: DataFrame) -> DataFrame:
-    """Comparison table of several models' test scores (model, y, p) plus their weighted fusion."""
-    comp = ev.model_comparison(test_scores).drop("rank", "tn", "fp", "fn", "tp", "accuracy")
+    """Comparison table of several models' test scores (model, y, p), best first, and their weighted fusion, which is
+    not ranked."""
+    comp = ev.model_comparison(test_scores).drop("tn", "fp", "fn", "tp", "accuracy")
     weights = ev.fusion_weights(test_scores)
     fused = ev.fused_probability(test_scores, weights)
     fusion = evaluation.evaluate_single(fused, "fusion").drop("qualified", "accuracy")
-    table = comp.unionByName(fusion)
-    rank = F.row_number().over(Window.orderBy(F.desc("average_precision"), "model")).cast("int")
-    # one row per model: ranking in one partition is bounded by the model count
-    return table.select(rank.alias("rank"), "model", "average_precision", "roc_auc", "threshold", "precision",
-                        "recall", "f1")
+    return comp.unionByName(fusion.withColumn("rank", F.lit(None).cast("int"))).select(
+        "rank", "model", "average_precision", "roc_auc", "threshold", "precision", "recall", "f1")
 
 
 def run_training(spark: SparkSession, rows: DataFrame, output_dir: str | None = None,

@@ -9,6 +9,7 @@ from ironwatch.operators import lateness, windows
 from ironwatch.operators.frames import with_one_row
 from ironwatch.operators.scoring import DEFAULT_MODEL_VERSION, score_fallback
 from ironwatch.schemas import CHANNELS, FEATURE_TABLE_COLUMNS
+from ironwatch.session import work_folder
 from ironwatch.sources import sensor
 from ironwatch.sources.tables import read
 
@@ -61,32 +62,42 @@ def trailing_features_arrival(spark: SparkSession, tables_dir: str, size_ms: int
     return windows.trailing_features(clean_readings(spark, tables_dir), size_ms)
 
 
-def _with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.max_before(clean_readings(spark, tables_dir), "event_time", "watermark_max")
+def write_detail(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the clean detail table below ``output_dir`` (by default a new work folder) and read it back, so that
+    messages are parsed once however often their readings are used."""
+    path = f"{output_dir or work_folder(spark, 'warehouse')}/detail"
+    clean_readings(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _with_watermark(detail: DataFrame) -> DataFrame:
+    return lateness.max_before(detail, "event_time", "watermark_max", lateness.bucket_length(detail))
 
 
 def offline_features(readings_with_max: DataFrame, size_ms: int = 30_000,
                      bound_ms: int = OFFLINE_LATE_BOUND_MS) -> DataFrame:
     """Tumbling features over the readings the lateness rule keeps."""
-    start = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size_ms))
-    tagged = readings_with_max.withColumn("window_end", start + size_ms)
-    kept = tagged.where(lateness.kept_in_window(bound_ms, "watermark_max"))
-    return windows.tumbling_features(kept.drop("window_end", "watermark_max"), size_ms)
+    placed = windows.assign_tumbling_window(readings_with_max, size_ms)
+    kept = placed.where(lateness.kept_in_window(bound_ms, "watermark_max"))
+    return windows.tumbling_features(kept.drop("window_start", "window_end", "watermark_max"), size_ms)
 
 
 def offline_warehouse_job(spark: SparkSession, tables_dir: str, size_ms: int = 30_000,
-                          bound_ms: int = OFFLINE_LATE_BOUND_MS) -> DataFrame:
-    """Batch form of the offline warehouse stream: 30 s tumbling features without late readings.  The streaming
-    driver in ``ironwatch.streaming.warehouse`` produces the same table incrementally."""
-    return offline_features(_with_watermark(spark, tables_dir), size_ms, bound_ms)
+                          bound_ms: int = OFFLINE_LATE_BOUND_MS, output_dir: str | None = None) -> DataFrame:
+    """Batch form of the offline warehouse stream: the clean detail table, and 30 s tumbling features without late
+    readings.  ``streaming.windowed.offline_warehouse`` produces the same tables incrementally.  With ``output_dir``, both
+    tables are written there (``detail`` and ``features``)."""
+    features = offline_features(_with_watermark(write_detail(spark, tables_dir, output_dir)), size_ms, bound_ms)
+    if output_dir is None:
+        return features
+    features.write.parquet(f"{output_dir}/features")
+    return spark.read.parquet(f"{output_dir}/features")
 
 
 def late_reading_audit(spark: SparkSession, tables_dir: str, size_ms: int = 30_000,
                        bound_ms: int = OFFLINE_LATE_BOUND_MS) -> DataFrame:
     """Valid readings the offline lateness rule leaves out of their tumbling window."""
-    r = _with_watermark(spark, tables_dir)
-    start = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size_ms))
-    r = r.withColumn("window_start", start).withColumn("window_end", start + size_ms)
+    r = windows.assign_tumbling_window(_with_watermark(write_detail(spark, tables_dir)), size_ms)
     late = r.where(~lateness.kept_in_window(bound_ms, "watermark_max"))
     wm = F.col("watermark_max") - F.lit(bound_ms)
     return late.select("record_id", "machine_id", "event_time", "window_start", "window_end",
@@ -99,14 +110,15 @@ def online_features(readings_with_max: DataFrame, size_ms: int = 30_000, slide_m
     exploded = windows.assign_sliding_windows(readings_with_max, size_ms, slide_ms)
     kept = exploded.where(lateness.kept_in_window(bound_ms, "watermark_max"))
     grouped = kept.groupBy("machine_id", "window_start").agg(*windows.feature_aggs())
-    return grouped.select("machine_id", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
+    return grouped.select("machine_id", "window_start",
+                          F.try_add("window_start", F.lit(size_ms).cast("bigint")).alias("window_end"),
                           *FEATURE_TABLE_COLUMNS[3:])
 
 
 def online_inference_job(spark: SparkSession, tables_dir: str, size_ms: int = 30_000, slide_ms: int = 5_000,
                          bound_ms: int = ONLINE_LATE_BOUND_MS, version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Batch form of the online inference stream: sliding features scored by the fallback rule."""
-    feats = online_features(_with_watermark(spark, tables_dir), size_ms, slide_ms, bound_ms)
+    feats = online_features(_with_watermark(write_detail(spark, tables_dir)), size_ms, slide_ms, bound_ms)
     scored = score_fallback(feats, version)
     return scored.select("prediction_id", *FEATURE_TABLE_COLUMNS, "rul", "risk_probability", "risk_label",
                          "risk_level", "model_version")
@@ -157,12 +169,15 @@ def machine_baseline_stats(spark: SparkSession, tables_dir: str, detail: DataFra
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str, detail: DataFrame | None = None) -> DataFrame:
-    """Compare the valid readings of the source with the written detail table per machine and in total.
+    """Compare the valid readings of the source with the written detail table, per machine and in total.
 
-    ``detail`` is the detail table as written by the warehouse job; when not given, it is the batch build of
-    that table, so a correct load passes on every row."""
+    ``detail`` is the table that an earlier warehouse run has written; without it, the warehouse job runs first."""
     expected = dwd_sensor_clean_build(spark, tables_dir)
-    actual = detail if detail is not None else dwd_sensor_clean_build(spark, tables_dir)
+    if detail is None:
+        folder = work_folder(spark, "warehouse")
+        offline_warehouse_job(spark, tables_dir, output_dir=folder)
+        detail = spark.read.parquet(f"{folder}/detail")
+    actual = detail
     e = expected.groupBy("machine_id").agg(F.count(F.lit(1)).alias("expected_rows"),
                                            F.max("cycle").alias("expected_max_cycle"))
     a = actual.groupBy("machine_id").agg(F.count(F.lit(1)).alias("actual_rows"),

@@ -11,19 +11,19 @@ from ironwatch.sources.tables import read
 
 
 def prediction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.merge_predictions(read(spark, tables_dir, "risk_predictions"))
+    return upsert.PREDICTIONS.merge(read(spark, tables_dir, "risk_predictions"))
 
 
 def alert_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.merge_alerts(read(spark, tables_dir, "alert_events"))
+    return upsert.ALERTS.merge(read(spark, tables_dir, "alert_events"))
 
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.merge_snapshots(read(spark, tables_dir, "feature_snapshots"))
+    return upsert.SNAPSHOTS.merge(read(spark, tables_dir, "feature_snapshots"))
 
 
 def recommendation_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.merge_recommendations(read(spark, tables_dir, "maintenance_recommendations"))
+    return upsert.RECOMMENDATIONS.merge(read(spark, tables_dir, "maintenance_recommendations"))
 
 
 def review_feedback_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def machine_split(spark: SparkSession, tables_dir: str, seed: int = tr.DEFAULT_SEED) -> DataFrame:
-    return tr.machine_split(training_set_build(spark, tables_dir), seed=seed)
+    """The split of every training row."""
+    return training_with_split(spark, tables_dir, seed).select("machine_id", "window_start", "split")
 
 
 def training_with_split(spark: SparkSession, tables_dir: str, seed: int = tr.DEFAULT_SEED) -> DataFrame:

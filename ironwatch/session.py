@@ -7,6 +7,10 @@ runtime sizes (broadcasting only what it has measured as small, splitting skewed
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -50,6 +54,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for intermediate results in the shared checkpoint folder.  Only a session on a single machine may do
+    without one; it gets a temporary folder."""
+    root = checkpoint_dir(spark)
+    if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="ironwatch-")
+    return f"{root.rstrip('/')}/ironwatch-{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Cut a long lineage before iterative work (model fitting, repeated reads).
 

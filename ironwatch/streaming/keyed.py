@@ -78,7 +78,7 @@ def start(stream: DataFrame, job: KeyedRecomputeStream, checkpoint: str):
 def online_alerts(output_dir: str) -> KeyedRecomputeStream:
     """Prediction messages -> merged predictions -> threshold, feature and consecutive alerts, per machine."""
     def compute(rows: DataFrame) -> DataFrame:
-        return alert_ops.all_alerts(upsert.merge_predictions(rows))
+        return alert_ops.all_alerts(upsert.PREDICTIONS.merge(rows))
     return KeyedRecomputeStream(output_dir, "machine_id", compute)
 
 
@@ -100,5 +100,5 @@ def review_feedback(output_dir: str) -> KeyedRecomputeStream:
 def recommendations(output_dir: str, library: DataFrame) -> KeyedRecomputeStream:
     """Alert messages -> one recommendation per alert against a case library built once at start."""
     def compute(rows: DataFrame) -> DataFrame:
-        return rec.recommend(upsert.merge_alerts(rows), library)
+        return rec.recommend(upsert.ALERTS.merge(rows), library)
     return KeyedRecomputeStream(output_dir, "alert_id", compute)

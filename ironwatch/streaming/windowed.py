@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ironwatch.operators import lateness, windows
 from ironwatch.operators.scoring import DEFAULT_MODEL_VERSION, score_fallback
 from ironwatch.schemas import FEATURE_TABLE_COLUMNS
-from ironwatch.sources import sensor
+from ironwatch.sources import files, sensor
 
 HOUR_MS = 3_600_000
 
@@ -36,17 +36,9 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def tumbling_assign(size_ms: int) -> Callable[[DataFrame], DataFrame]:
     def assign(r: DataFrame) -> DataFrame:
-        start = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size_ms))
-        return r.withColumn("window_start", start).withColumn("window_end", start + size_ms)
+        return windows.assign_tumbling_window(r, size_ms)
     return assign
 
 
@@ -72,7 +64,7 @@ class WindowedFeatureStream:
         return os.path.join(self.output_dir, name)
 
     def _carried_max(self, spark: SparkSession, batch_id: int):
-        if not _exists(spark, self.path("state")):
+        if not files.exists(spark, self.path("state")):
             return None
         prev = spark.read.parquet(self.path("state")).where(F.col("batch_id") < batch_id)
         return prev.agg(F.max("seen_max")).first()[0]
@@ -108,7 +100,7 @@ class WindowedFeatureStream:
             rows = history.join(touched, ["machine_id", "window_start", "hour"], "left_semi")
             grouped = rows.groupBy("machine_id", "window_start").agg(*windows.feature_aggs())
             feats = grouped.select("machine_id", "window_start",
-                                   (F.col("window_start") + self.size_ms).alias("window_end"),
+                                   F.try_add("window_start", F.lit(self.size_ms).cast("bigint")).alias("window_end"),
                                    *FEATURE_TABLE_COLUMNS[3:])
             if self.score_version:
                 feats = score_fallback(feats, self.score_version)
