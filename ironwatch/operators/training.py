@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -10,10 +11,22 @@ from pyspark.sql import functions as F
 
 from ironwatch.functions.exprs import round_half_up
 from ironwatch.schemas import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, require_columns
+from ironwatch.session import materialize
 
 RISK_HORIZON = 30
 TEST_RATIO = 0.2
 DEFAULT_SEED = 42
+#: Training rows in a partition.  Every step of an iterative fit starts one task for each.
+PARTITION_ROWS = 100_000
+
+
+def in_fixed_order(rows: DataFrame, keys: Sequence[str] = ("machine_id", "window_start", "window_end", "cycle_end")
+                   ) -> DataFrame:
+    """Training rows in a fixed order and as few partitions as their number needs.  Tree fitting draws rows by their
+    place in a partition, so a rerun fits the same model only if the rows lie where they lay before."""
+    kept = materialize(rows)
+    partitions = max(1, -(-kept.count() // PARTITION_ROWS))
+    return materialize(kept.repartition(partitions, *keys[:2]).sortWithinPartitions(*keys))
 
 
 def label_windows(features: DataFrame, horizon: int = RISK_HORIZON) -> DataFrame:

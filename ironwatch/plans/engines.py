@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ironwatch.operators import engine_life
+from ironwatch.operators.training import in_fixed_order
+from ironwatch.session import materialize
 from ironwatch.sources import cmapss
 from ironwatch.sources.tables import read
 
@@ -32,6 +36,41 @@ def test_rul_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cmapss.test_labels(cmapss_text_parse(spark, tables_dir), rul_truth_read(spark, tables_dir))
 
 
+def engine_life_benchmark_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn remaining life from the training engines and predict it for every test engine at its last cycle, next to the
+    true one.  With ``output_dir``, the model, its statistics and feature list, and the errors are written there."""
+    parsed = cmapss_text_parse(spark, tables_dir)
+    lives = cmapss.train_labels(parsed).select(*engine_life.UNIT, "line_no", "rul")
+    train = engine_life.one_row_per_cycle(parsed.where("kind = 'train'").join(lives, [*engine_life.UNIT, "line_no"]))
+    statistics = materialize(engine_life.condition_statistics(train))
+    features = in_fixed_order(engine_life.wear_features(train, statistics), [*engine_life.UNIT, "cycle"])
+    test = engine_life.wear_features(engine_life.one_row_per_cycle(parsed.where("kind = 'test'")), statistics)
+    last = test.groupBy(*engine_life.UNIT).agg(F.max_by(F.struct("cycle", *engine_life.FEATURES[1:]), "cycle").alias("_l"))
+    judged = last.select(*engine_life.UNIT, "_l.*").join(rul_truth_read(spark, tables_dir), engine_life.UNIT)
+    if not features.take(1):
+        return judged.select(*engine_life.UNIT, F.col("cycle").alias("last_cycle"), "true_rul",
+                             F.lit(0.0).alias("predicted_rul")).limit(0)
+    model = engine_life.fit(features)
+    found = model.transform(judged).select(*engine_life.UNIT, F.col("cycle").alias("last_cycle"), "true_rul",
+                                           F.greatest("prediction", F.lit(0.0)).alias("predicted_rul"))
+    if output_dir:
+        model.save(f"{output_dir}/model")
+        statistics.write.parquet(f"{output_dir}/statistics")
+        spark.createDataFrame([(f,) for f in engine_life.FEATURES], "feature string").coalesce(1) \
+            .write.json(f"{output_dir}/features")
+        life_errors(found).write.json(f"{output_dir}/errors")
+    return found
+
+
+def life_errors(found: DataFrame) -> DataFrame:
+    """RMSE, MAE and R² of predicted lives for each FD number, and overall where ``fd`` is null."""
+    error = F.col("predicted_rul") - F.col("true_rul")
+    return found.rollup("fd").agg(
+        F.count(F.lit(1)).alias("units"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.avg(error * error).alias("_mse"), F.var_pop("true_rul").alias("_var")) \
+        .select("fd", "units", "rmse", "mae", F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")).alias("r2"))
+
+
 # --- DuckDB reference SQL ----------------------------------------------------------------------------------------
 _CLEAN = r"regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g')"
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"

@@ -47,6 +47,19 @@ def retrain_gate(spark: SparkSession, tables_dir: str, minimum: int = 10) -> Dat
     return gate.withColumn("retrain", ~((F.col("review_labels") < minimum) & (F.col("feedback_samples") < minimum)))
 
 
+def alert_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many alerts of each type people confirmed or found false, by the last usable review of each alert."""
+    verdicts = read(spark, tables_dir, "alert_reviews").withColumn("verdict", fb.stream_label("review_label")) \
+        .where(F.col("verdict").isNotNull()).groupBy("alert_id") \
+        .agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
+    alerts = state.alert_upsert(spark, tables_dir).select("alert_id", "alert_type").join(verdicts, "alert_id", "left")
+    counts = alerts.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count("verdict").alias("reviewed"),
+        F.count(F.when(F.col("verdict") == 1, 1)).alias("confirmed"),
+        F.count(F.when(F.col("verdict") == 0, 1)).alias("false_alarms"))
+    return counts.withColumn("precision", F.when(F.col("reviewed") > 0, F.col("confirmed") / F.col("reviewed")))
+
+
 def mark_alerts_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fb.mark_reviewed(state.alert_upsert(spark, tables_dir), read(spark, tables_dir, "alert_reviews"))
 
@@ -73,6 +86,19 @@ def feedback_sample_export(spark: SparkSession, tables_dir: str, limit: int = 50
 
 
 # --- DuckDB reference SQL ----------------------------------------------------------------------------------------
+ALERT_RULE_QUALITY_SQL = f"""
+WITH r AS (SELECT alert_id, CASE WHEN upper(trim(review_label)) IN ('TRUE_POSITIVE', 'CONFIRMED_RISK', 'HIGH_RISK', '1')
+                                 THEN 1
+                                 WHEN upper(trim(review_label)) IN ('FALSE_POSITIVE', 'NORMAL', 'LOW_RISK', '0')
+                                 THEN 0 END AS verdict, reviewed_at, review_id FROM alert_reviews),
+v AS (SELECT alert_id, verdict FROM r WHERE verdict IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY reviewed_at DESC, review_id DESC) = 1)
+SELECT alert_type, count(*) AS alerts, count(verdict) AS reviewed, count(*) FILTER (verdict = 1) AS confirmed,
+       count(*) FILTER (verdict = 0) AS false_alarms,
+       count(*) FILTER (verdict = 1) / nullif(count(verdict), 0) AS precision
+FROM ({state.ALERT_UPSERT_SQL}) a LEFT JOIN v USING (alert_id) GROUP BY alert_type
+"""
+
 REVIEW_LABEL_MAP_SQL = """
 SELECT review_id, alert_id, review_label,
        CAST(CASE WHEN upper(trim(review_label)) IN ('TRUE_POSITIVE', 'CONFIRMED_RISK', 'HIGH_RISK', '1') THEN 1

@@ -5,7 +5,9 @@ All jobs start from the warehouse training set (``training_set_build``) split by
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
 from ironwatch.operators import feedback as fbo
-from ironwatch.operators import forest, ml
+from ironwatch.operators import forest, linear, ml
 from ironwatch.operators import training as tr
-from ironwatch.operators.scoring import fallback_probability, service_level
+from ironwatch.operators.drift import distribution_distance
+from ironwatch.operators.scoring import DEFAULT_MODEL_VERSION, score_fallback
 from ironwatch.plans import evaluation, feedback, registry, state
 from ironwatch.plans.training import training_set_build, training_with_split
 from ironwatch.schemas import MODEL_FEATURES
@@ -30,10 +33,7 @@ TRAINERS = {
 
 
 def _split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows in a fixed order.  Tree fitting draws rows by their place in a partition, so a rerun fits the
-    same model only if the rows lie where they lay before."""
-    rows = training_with_split(spark, tables_dir).repartition("machine_id", "window_start")
-    return materialize(rows.sortWithinPartitions("machine_id", "window_start", "window_end", "cycle_end"))
+    return tr.in_fixed_order(training_with_split(spark, tables_dir))
 
 
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +45,18 @@ def _test_output(fitted: ml.FittedClassifier, test: DataFrame) -> DataFrame:
     return fitted.predict(test).select("machine_id", "window_start", "risk_label", "p")
 
 
+def classifier(spark: SparkSession, name: str, train: Callable[[], DataFrame], model_dir: str | None = None
+               ) -> ml.FittedClassifier:
+    """The classifier saved below ``model_dir``, or else one fitted to the rows of ``train`` and saved there."""
+    path = os.path.join(model_dir, name) if model_dir else None
+    if path and ml.saved_at(spark, path):
+        return ml.FittedClassifier.load(spark, path)
+    fitted = TRAINERS[name](train())
+    if path:
+        fitted.save(path, {"split": "machine", "seed": ml.SEED})
+    return fitted
+
+
 def _train_and_score(spark: SparkSession, tables_dir: str, name: str, model_dir: str | None = None) -> DataFrame:
     train, test = _split(spark, tables_dir)
     fitted = TRAINERS[name](train)
@@ -132,7 +144,8 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int
     grid points are computed once and evaluated in one aggregation."""
     train, _ = _split(spark, tables_dir)
     inner = tr.machine_split(train.drop("split"), seed=seed)
-    rows = ml.with_balanced_weight(ml.filled(train.drop("split").join(inner, "machine_id")), positive_ratio=True)
+    rows = tr.in_fixed_order(ml.with_balanced_weight(ml.filled(train.drop("split").join(inner, "machine_id")),
+                                                  positive_ratio=True))
     fit_rows = rows.where(F.col("split") == "train")
     val_rows = rows.where(F.col("split") == "test")
     est = ml.gbt_estimator()
@@ -173,21 +186,32 @@ def _evaluate_models(test_scores: DataFrame) -> DataFrame:
         "rank", "model", "average_precision", "roc_auc", "threshold", "precision", "recall", "f1")
 
 
+def _fit_all(rows: DataFrame, model_dir: str | None = None) -> dict[str, ml.FittedClassifier]:
+    """All four classifiers fitted to the 'train' split, saved below ``model_dir``.  They are fitted side by side, as
+    each keeps a cluster waiting between its many short steps."""
+    train = rows.where(F.col("split") == "train")
+    with ThreadPoolExecutor(max_workers=len(TRAINERS)) as pool:
+        models = dict(zip(TRAINERS, pool.map(lambda fit: fit(train), TRAINERS.values())))
+    if model_dir:
+        for name, fitted in models.items():
+            fitted.save(os.path.join(model_dir, name), {"split": "machine", "seed": ml.SEED})
+    return models
+
+
+def _test_scores(models: dict[str, ml.FittedClassifier], rows: DataFrame) -> DataFrame:
+    """``model``, ``row_id``, ``y`` and ``p`` of every model and row of the 'test' split."""
+    test = rows.where(F.col("split") == "test")
+    key = F.concat_ws("-", F.col("machine_id").cast("string"), F.col("window_start").cast("string"))
+    return reduce(DataFrame.unionByName, [
+        fitted.predict(test).select(F.lit(name).alias("model"), key.alias("row_id"), F.col("risk_label").alias("y"), "p")
+        for name, fitted in models.items()])
+
+
 def run_training(spark: SparkSession, rows: DataFrame, output_dir: str | None = None,
                  version: str | None = None) -> DataFrame:
     """Fit the four classifiers on the 'train' split of ``rows``, evaluate their test probabilities, fuse them and
     (with ``output_dir``) write artifacts and register the best model, READY then ACTIVE."""
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    key = F.concat_ws("-", F.col("machine_id").cast("string"), F.col("window_start").cast("string"))
-    scores = None
-    for name, trainer in TRAINERS.items():
-        fitted = trainer(train)
-        if output_dir:
-            fitted.save(os.path.join(output_dir, "models", name), {"split": "machine", "seed": ml.SEED})
-        s = fitted.predict(test).select(F.lit(name).alias("model"), key.alias("row_id"),
-                                        F.col("risk_label").alias("y"), "p")
-        scores = s if scores is None else scores.unionByName(s)
+    scores = _test_scores(_fit_all(rows, output_dir and os.path.join(output_dir, "models")), rows)
     if output_dir:
         scores.write.mode("overwrite").parquet(os.path.join(output_dir, "test_scores"))
         scores = spark.read.parquet(os.path.join(output_dir, "test_scores"))
@@ -265,12 +289,14 @@ def _model_kind(model_type: str | None) -> str:
     return "logistic_regression"
 
 
-def model_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score merged snapshots with the active registered model's classifier, falling back per row to the rule
-    score when a feature is not finite.  The active row and threshold are one-row results."""
+def model_risk_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score merged snapshots with the active registered model, loaded from ``model_dir`` where it is saved there.  Rows
+    with a feature that is not finite get the rule score with its own label and level.  The active row and threshold
+    are one-row results."""
     active = registry.active_model(spark, tables_dir).select("model_version", "model_type").first()
-    version = active["model_version"] if active else "risk-lr-v3"
-    fitted = TRAINERS[_model_kind(active["model_type"] if active else None)](_split(spark, tables_dir)[0])
+    version = active["model_version"] if active else DEFAULT_MODEL_VERSION
+    kind = _model_kind(active["model_type"] if active else None)
+    fitted = classifier(spark, kind, lambda: _split(spark, tables_dir)[0], model_dir)
     cfg = evaluation.threshold_config(spark, tables_dir).select(F.col("risk_alert_threshold").alias("_t"),
                                                                 F.col("risk_critical_threshold").alias("_c"))
     snaps = state.snapshot_upsert(spark, tables_dir)
@@ -279,22 +305,64 @@ def model_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         v = F.col(c).cast("double")
         finite = finite & (v.isNull() | (~F.isnan(v) & (F.abs(v) != float("inf"))))
     tagged = snaps.withColumn("_ok", finite)
-    scored = fitted.predict(tagged.where(F.col("_ok"))).withColumn("model_version", F.lit(version))
-    fb = tagged.where(~F.col("_ok")).withColumn("p", fallback_probability()) \
-        .withColumn("model_version", F.lit(f"{version}-fallback"))
-    both = scored.select("feature_id", "machine_id", "window_end", "p", "model_version").unionByName(
-        fb.select("feature_id", "machine_id", "window_end", "p", "model_version"))
-    j = both.crossJoin(F.broadcast(cfg))
+    scored = fitted.predict(tagged.where(F.col("_ok"))).crossJoin(F.broadcast(cfg))
     level = (F.when(F.col("p") >= F.col("_c"), "CRITICAL").when(F.col("p") >= F.col("_t"), "HIGH")
              .when(F.col("p") >= F.greatest(F.lit(0.5), 0.7 * F.col("_t")), "MEDIUM").otherwise("LOW"))
-    return j.select("feature_id", "machine_id", "window_end", F.col("p").alias("risk_probability"),
-                    (F.col("p") >= F.col("_t")).cast("int").alias("risk_label"), level.alias("risk_level"),
-                    "model_version")
+    by_model = scored.select("feature_id", "machine_id", "window_end", F.col("p").alias("risk_probability"),
+                             (F.col("p") >= F.col("_t")).cast("int").alias("risk_label"), level.alias("risk_level"),
+                             F.lit(version).alias("model_version"))
+    return by_model.unionByName(score_fallback(tagged.where(~F.col("_ok")), version).select(*by_model.columns))
+
+
+def named_model_scoring(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score each merged prediction's features with the model that its version was registered as, and with the best of
+    all where that is none of ours.  Each model is fitted once, or loaded from ``output_dir`` of an earlier training run,
+    and applied once to the rows that name it."""
+    models, best = _models_and_best(spark, tables_dir, output_dir)
+    registered = registry.model_registry_state(spark, tables_dir).select(
+        "model_version", F.col("model_type").alias("requested_model"))
+    requests = state.prediction_upsert(spark, tables_dir).select("prediction_id", "model_version", *MODEL_FEATURES) \
+        .join(F.broadcast(registered), "model_version", "left")  # one row for each registered version
+    used = F.when(F.col("requested_model").isin(*models), F.col("requested_model")).otherwise("default")
+    requests = materialize(requests.withColumn("used_model", used))
+    return reduce(DataFrame.unionByName, [
+        fitted.predict(requests.where(F.col("used_model") == name)).select(
+            "prediction_id", "requested_model", "used_model", F.col("p").alias("risk_probability"))
+        for name, fitted in {**models, "default": models[best]}.items()])
+
+
+def _models_and_best(spark: SparkSession, tables_dir: str, output_dir: str | None
+                     ) -> tuple[dict[str, ml.FittedClassifier], str]:
+    """The four classifiers and the name of the one ranked first in their comparison."""
+    paths = {name: os.path.join(output_dir, "models", name) for name in TRAINERS} if output_dir else {}
+    if paths and all(ml.saved_at(spark, path) for path in paths.values()):
+        models = {name: ml.FittedClassifier.load(spark, path) for name, path in paths.items()}
+        table = spark.read.parquet(os.path.join(output_dir, "comparison"))
+    else:
+        rows = _split_rows(spark, tables_dir)
+        models = _fit_all(rows)
+        table = ev.model_comparison(materialize(_test_scores(models, rows)))
+    return models, table.where("rank = 1").first()["model"]
+
+
+def portable_model_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fitted logistic model as a table of terms, written to ``output_dir`` if given."""
+    table = linear.terms(spark, ml.fit_logistic(_split(spark, tables_dir)[0]))
+    if output_dir:
+        table.coalesce(1).write.option("header", True).csv(output_dir)
+    return table
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the window features now stored have moved from those of the training set."""
+    return distribution_distance(training_set_build(spark, tables_dir), state.snapshot_upsert(spark, tables_dir),
+                                 MODEL_FEATURES)
 
 
-def explain_linear_topk(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top-``k`` features by |coefficient x (x - mean) / scale| of the fitted logistic model per snapshot."""
-    fitted = ml.fit_logistic(_split(spark, tables_dir)[0])
+def explain_linear_topk(spark: SparkSession, tables_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
+    """Top-``k`` features by |coefficient x (x - mean) / scale| of the fitted logistic model per snapshot.  The model is
+    loaded from ``model_dir`` where it is saved there."""
+    fitted = classifier(spark, "logistic_regression", lambda: _split(spark, tables_dir)[0], model_dir)
     means, scales, coefs, _ = ml.linear_parameters(fitted)
     snaps = state.snapshot_upsert(spark, tables_dir)
     contrib = F.array(*[F.struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironwatch.operators import notify
+from ironwatch.operators import notify, targets
 from ironwatch.plans import state
 from ironwatch.sources.tables import read
 
@@ -27,6 +27,19 @@ def webhook_config_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notify.config_list(read(spark, tables_dir, "webhook_targets"))
 
 
+def webhook_config_apply(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add every row of ``webhook_targets`` as a new target and return what is stored of each, or that it was rejected.
+    With ``output_dir``, the table of targets is written there, secrets included."""
+    rows = read(spark, tables_dir, "webhook_targets")
+    requests = rows.select(F.col("webhook_id").alias("request_no"), F.lit(targets.ADD).alias("action"),
+                           *targets.STORED, F.lit(False).alias("clear_secret"))
+    table, outcome = targets.replay(requests)
+    if output_dir:
+        table.write.parquet(output_dir)
+    return outcome.select("webhook_id", "accepted", "name", "webhook_type", "webhook_url", "min_risk_level", "enabled",
+                          "sign_secret_configured")
+
+
 def delivery_log_page(spark: SparkSession, tables_dir: str, page: int = 0, size: int = 20) -> DataFrame:
     log = notify.delivery_log(read(spark, tables_dir, "webhook_attempts"), read(spark, tables_dir, "webhook_targets"))
     return notify.page(log, page, size)

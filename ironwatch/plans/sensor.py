@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ironwatch.operators import lateness, windows
 from ironwatch.operators.frames import with_one_row
 from ironwatch.operators.scoring import DEFAULT_MODEL_VERSION, score_fallback
+from ironwatch.operators.upsert import KeyedMerge
 from ironwatch.schemas import CHANNELS, FEATURE_TABLE_COLUMNS
-from ironwatch.session import work_folder
+from ironwatch.session import materialize, work_folder
 from ironwatch.sources import sensor
+from ironwatch.sources.keyed_table import KeyedTable
 from ironwatch.sources.tables import read
 
 OFFLINE_LATE_BOUND_MS = 3_000
@@ -104,6 +106,38 @@ def late_reading_audit(spark: SparkSession, tables_dir: str, size_ms: int = 30_0
                        wm.alias("watermark"), (wm - F.col("window_end")).alias("lateness_ms"))
 
 
+#: The stored feature table: a later revision of a window replaces it.
+FEATURE_TABLE = KeyedMerge(("machine_id", "window_start"), ("revision",), (),
+                           tuple(c for c in FEATURE_TABLE_COLUMNS if c not in ("machine_id", "window_start")),
+                           tuple(FEATURE_TABLE_COLUMNS), created=None, updated="revision")
+
+
+def feature_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored feature table at ``path``, in one bucket for each hour of windows."""
+    return KeyedTable(spark, path, FEATURE_TABLE, F.floor(F.col("window_start") / 3_600_000))
+
+
+def late_reading_backfill_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                              size_ms: int = 30_000, bound_ms: int = OFFLINE_LATE_BOUND_MS) -> DataFrame:
+    """Recompute the windows that lost late readings, from all their readings, and replace only them in the stored
+    feature table below ``output_dir``, which is built first if there is none.  Returns the repaired windows with the
+    number of late readings and whether they are new."""
+    folder = output_dir or work_folder(spark, "backfill")
+    table = feature_table(spark, f"{folder}/features")
+    readings = windows.assign_tumbling_window(_with_watermark(write_detail(spark, tables_dir)), size_ms)
+    on_time = lateness.kept_in_window(bound_ms, "watermark_max")
+    plain = lambda df: df.drop("window_start", "window_end", "watermark_max")
+    if not table.versions():
+        table.upsert(windows.tumbling_features(plain(readings.where(on_time)), size_ms).withColumn("revision", F.lit(0)))
+    keys = ["machine_id", "window_start"]
+    late = readings.where(~on_time).groupBy(*keys).agg(F.count(F.lit(1)).alias("late_readings"))
+    whole = windows.tumbling_features(plain(readings.join(late, keys, "left_semi")), size_ms).join(late, keys)
+    before = table.read().select(*keys, F.lit(False).alias("_new"))
+    repaired = materialize(whole.join(before, keys, "left").withColumn("is_new", F.col("_new").isNull()).drop("_new"))
+    table.upsert(repaired.withColumn("revision", F.lit(1)))
+    return repaired.select(*FEATURE_TABLE_COLUMNS, "late_readings", "is_new")
+
+
 def online_features(readings_with_max: DataFrame, size_ms: int = 30_000, slide_ms: int = 5_000,
                     bound_ms: int = ONLINE_LATE_BOUND_MS) -> DataFrame:
     """Sliding features where each reading is dropped from the windows the watermark has already passed."""

@@ -1,19 +1,16 @@
 """Score a feature stream with whichever model the registry marks active, switching as soon as it changes.
 
 Per micro-batch the registry table (a few rows) is replayed to its current state; the active model's signature
-(version and artifact locations) is compared with the one in use, and the fitted pipeline is loaded again only
+(version and artifact locations) is compared with the one in use, and the fitted classifier is loaded again only
 when it changed.  Rows are scored in Spark; a batch without an active model uses the fallback rule.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironwatch.operators.ml import FittedClassifier, saved_at
 from ironwatch.operators.scoring import fallback_probability, service_level
 from ironwatch.plans.registry import replay_registry
 from ironwatch.streaming.windowed import _write
@@ -26,7 +23,7 @@ class HotSwapScorer:
         self.alert = alert
         self.critical = critical
         self.signature: str | None = None
-        self.model: PipelineModel | None = None
+        self.model: FittedClassifier | None = None
         self.version: str | None = None
 
     def _active(self, spark):
@@ -43,16 +40,16 @@ class HotSwapScorer:
             return False
         self.signature = sig
         self.version = row["model_version"] if row else None
-        uri = os.path.join(row["model_uri"], "model") if row else None
-        self.model = PipelineModel.load(uri) if uri and os.path.exists(uri) else None
+        uri = row["model_uri"] if row else None
+        self.model = FittedClassifier.load(spark, uri) if uri and saved_at(spark, uri) else None
         return True
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.refresh(spark)
         if self.model is not None:
-            scored = self.model.transform(batch).withColumn("risk_probability", vector_to_array("probability")[1])
-            scored = scored.withColumn("model_version", F.lit(self.version))
+            scored = self.model.predict(batch).withColumnRenamed("p", "risk_probability") \
+                .withColumn("model_version", F.lit(self.version))
         else:
             scored = batch.withColumn("risk_probability", fallback_probability()).withColumn(
                 "model_version", F.lit(f"{self.version or 'none'}-fallback"))
