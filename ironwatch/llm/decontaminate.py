@@ -16,11 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ironwatch.llm.columns import free_name
+from ironwatch.llm.storage import stored
 from ironwatch.sources.tables import read
 
 WINDOW_WORDS = 10
-#: Characters of benchmark text in one automaton (about 50 bytes of memory each).  More text takes more passes.
-AUTOMATON_CHARS = 8_000_000
+#: Characters of benchmark text in one automaton (some 350 bytes of memory each, in every Python worker).  More text
+#: takes more passes.
+AUTOMATON_CHARS = 1_000_000
 
 #: Bytes of UTF-8 text that belong to words: ASCII letters and digits, and everything outside ASCII.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -34,13 +37,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-def build_automaton(items: list[tuple[str | None, str | None]], window: int) -> ahocorasick.Automaton:
+def build_automaton(items: list[tuple[str | None, str | None]], window: int, short_items: bool = True
+                    ) -> ahocorasick.Automaton:
     """Every window of ``window`` consecutive item words, with its length and the items that hold it.  An item of
-    fewer words is one window; an item without words has none."""
+    fewer words is one window, or none without ``short_items``; an item without words has none."""
     owners: dict[str, tuple[int, set[str]]] = {}
     for item_id, text in items:
         words = words_of(text)
-        for start in range(max(1, len(words) - window + 1) if words else 0):
+        for start in range(max(1 if words and short_items else 0, len(words) - window + 1)):
             part = words[start:start + window]
             _, ids = owners.setdefault(_searchable(part), (len(part), set()))
             if item_id is not None:
@@ -74,10 +78,10 @@ def scan(words: list[bytes], automaton: ahocorasick.Automaton) -> tuple[list[int
     return ([] if hit is None else np.flatnonzero(np.diff(hit)).tolist()), found
 
 
-def _scanner(items, window: int):
+def _scanner(items, window: int, short_items: bool):
     @F.pandas_udf(_FOUND)
     def found(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        automaton = build_automaton(items.value, window)
+        automaton = build_automaton(items.value, window, short_items)
         for texts, earlier_hits, earlier_items in batches:
             rows = []
             for text, hits, ids in zip(texts, earlier_hits, earlier_items):
@@ -104,36 +108,32 @@ def _united(spans: list[int], others) -> list[int]:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS,
-                  automaton_chars: int = AUTOMATON_CHARS) -> tuple[DataFrame, Column]:
+                  automaton_chars: int = AUTOMATON_CHARS, short_items: bool = True) -> tuple[DataFrame, Column]:
     """``documents`` with one more column, and that column: a struct of ``n_words``, ``n_hit`` (words inside
     benchmark windows), ``hits`` (their positions as flat [start, end) pairs) and ``items`` (sorted ids of the items
     found).
 
     ``benchmark`` has ``item_id`` and ``text``.  It is broadcast in blocks of at most ``automaton_chars``
-    characters; each block is one pass over the documents, whose findings the next pass extends.  Null and empty
-    texts have no words and no hits; repeated items count once; an empty benchmark finds nothing.
+    characters; each block is one pass over the documents, whose findings the next pass extends.  Items of fewer words
+    than a window count as a whole, or not at all without ``short_items``.  Null and empty texts have no words and no
+    hits; repeated items count once; an empty benchmark finds nothing.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text"))
     chars = items.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0))).first()[0]
     blocks = max(1, -(-chars // automaton_chars))
     block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    name = _free_name(documents, "contamination")
+    name = free_name(documents, "contamination")
     out = documents.withColumn(name, F.lit(None).cast(_FOUND))
     for k in range(blocks):
         rows = [tuple(r) for r in items.where(block == k).collect()]  # at most about automaton_chars characters
-        found = _scanner(spark.sparkContext.broadcast(rows), window)
+        found = _scanner(spark.sparkContext.broadcast(rows), window, short_items)
         out = out.withColumn(name, found(F.col(text), F.col(name)["hits"], F.col(name)["items"]))
+        if k < blocks - 1:
+            out = stored(out)  # or else one task would hold the automata of all passes
     return out, F.col(name)
 
 
-def _free_name(df: DataFrame, name: str) -> str:
-    taken = {c.lower() for c in df.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def character_spans(text: str, hits: list[int]) -> list[tuple[int, int]]:
     """Map word positions to [start, end) offsets in the original text, for cutting or showing the passages."""
     at = [m.span() for m in _WORD.finditer(text)]
@@ -162,6 +162,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with their columns as they were."""
-    scanned, found = contamination(documents, benchmark)
+    """The documents that hold no benchmark window, with their columns as they were.  Items of fewer words than a window,
+    such as the answer "yes", reject no document."""
+    scanned, found = contamination(documents, benchmark, short_items=False)
     return scanned.where(found["n_hit"] == 0).select(*[scanned[f"`{c}`"] for c in documents.columns])

@@ -60,8 +60,9 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, domains: list[str], r
 
 
 def with_memberships(documents: DataFrame, model: DataFrame, domains: int) -> DataFrame:
-    """``documents`` with ``_tokens`` (words of the text) and ``_member``, its probabilities of the domains, which
+    """``documents`` with ``_tokens`` (words of the text) and ``_member``, in place of columns of these names: its probabilities of the domains, which
     come to 1.  A text without words has the domains' shares in the labelled table."""
+    documents = documents.drop("_tokens", "_member", "_rate")
     found = documents.crossJoin(F.broadcast(stored(model))).withColumn("_buckets", _buckets(F.col("text"))) \
         .withColumn("_tokens", F.size("_buckets").cast("double"))
     part = F.least(F.col("_tokens"), F.lit(EVIDENCE_WORDS)) / F.greatest(F.col("_tokens"), F.lit(1))
@@ -146,8 +147,10 @@ def remixed(documents: DataFrame, labels: DataFrame, weights: dict[str, float] |
             least: float = 1.0) -> DataFrame:
     """``documents`` at their rates: whole copies, and one more for a share of documents chosen by a hash.  With the
     default ``least`` every document stays, and rare domains are repeated."""
-    rates = mixing_rates(documents, labelled_languages(documents, labels), weights, least)
+    whole = F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("whole")
+    needed = documents.select("doc_id", "text", whole)
+    rates = mixing_rates(needed, labelled_languages(documents, labels), weights, least)
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(17)), F.lit(1_000_000)) / 1_000_000
     copies = F.floor(F.col("_rate") + F.lit(1e-9)) + (chance < F.col("_rate") % 1 - 2e-9).cast("int")
     repeats = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int"))).otherwise(F.array().cast("array<int>")))
-    return rates.select(*[rates[f"`{c}`"] for c in documents.columns], repeats.alias("_copy")).drop("_copy")
+    return rates.select("whole", repeats.alias("copy")).select("whole.*")

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ironwatch.llm.columns import free_name
 from ironwatch.llm.components import connected_components
 from ironwatch.llm.storage import stored
 from ironwatch.sources.tables import read
@@ -158,6 +159,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     kept = _rooted(docs.groupBy("fp").agg(F.min(place).alias("first_id")), MAX_BITS) \
         .groupBy("root").agg(F.min("first_id").alias("first")) \
         .select(F.col("first.doc_id").alias("_doc"), F.col("first._row").alias("_text"))
-    named = documents.withColumn("_row", row)
-    return named.join(kept, named["doc_id"].eqNullSafe(F.col("_doc")) & (named["_row"] == F.col("_text")), "left_semi") \
-        .dropDuplicates(["doc_id", "_row"]).drop("_row")
+    name = free_name(documents, "_row")
+    named = documents.withColumn(name, row)
+    return named.join(kept, named["doc_id"].eqNullSafe(kept["_doc"]) & (named[name] == kept["_text"]), "left_semi") \
+        .dropDuplicates(["doc_id", name]).drop(name)

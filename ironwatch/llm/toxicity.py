@@ -30,7 +30,7 @@ PREDICT_AT = 0.3
 FOLDS, HELD_OUT = 4, 2
 #: Validation documents of either class that a language needs for a threshold of its own.
 LANGUAGE_ROWS = 20
-_PAD = max(WIDTHS) - 1
+_PAD = max(WIDTHS)
 _TEXTS = 500
 
 
@@ -66,13 +66,14 @@ class ToxicityModel:
             response = places[0][rows]
             for j in range(1, width):
                 response[:-j] += places[j][rows[j:]]
+                response[starts + counts + _PAD - j] = -np.inf  # reaches into the next text
             pooled = np.maximum(np.maximum.reduceat(response, starts) + self.bias[width], 0)
             out += pooled @ self.weights[k * FILTERS:(k + 1) * FILTERS]
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
 def _padded(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows with neutral words after each text, so that no filter reaches into the next, and where texts begin."""
+    """Rows with neutral words after each text, so that every filter fits in at its last word, and where texts begin."""
     out = np.zeros(len(rows) + _PAD * len(counts), np.int32)
     out[np.arange(len(rows)) + _PAD * np.repeat(np.arange(len(counts)), counts)] = rows
     return out, np.cumsum(counts + _PAD) - counts - _PAD

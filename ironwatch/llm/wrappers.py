@@ -34,6 +34,8 @@ _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label m
 _CONTAINERS = set("html head body main article section div nav header footer aside form dialog menu ul ol dl table "
                   "figure details fieldset select button center".split())
 _FURNITURE = set("head nav footer aside form dialog menu select button fieldset".split())
+#: Elements that end where another block begins.
+_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6".split())
 #: Elements without content; they part blocks of text but say nothing about the template.
 _VOID = set("area base br col embed hr img input link meta param source track".split())
 #: Words of class and id attributes that mark furniture.
@@ -43,8 +45,11 @@ _SIGNS = set("ad ads advert adverts advertisement advertising banner breadcrumb
              "social sponsor sponsored subscribe toolbar widget".split())
 #: A class such as "has-sidebar" or "no-header" tells what is in an element or missing there, not what it is.
 _ABOUT_CONTENT = set("has have no with without".split())
-#: How sure it is that an element is furniture: elements of NAMED and HINTED may turn out to hold the article.
-_HINTED, _NAMED, _SURE = 1, 2, 3
+#: Those that mark what others have added to a page, however much of it there is.
+_APART = set("ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr newsletter "
+             "replies reply respond sponsor sponsored".split())
+#: How sure it is that an element is furniture: all but those of SURE may turn out to hold the article.
+_HINTED, _ADDED, _NAMED, _SURE = 1, 2, 3, 4
 #: Share of a page's text above which such an element is no furniture.
 _MOST = 0.75
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -88,8 +93,8 @@ def _around_article(blocks: list[tuple[str, str]], marks: list[tuple]) -> frozen
             own[3] |= "main" in names[depth:]
     return frozenset(
         number for number, (sure, chars, article, main) in held.items()
-        if main or chars > total * _MOST
-        or sure == _HINTED and not free_article and article > free)
+        if main or chars > total * _MOST and (sure != _ADDED or not free)
+        or sure in (_HINTED, _ADDED) and not free_article and article > free)
 
 
 @lru_cache(maxsize=10_000)
@@ -125,10 +130,18 @@ def _read(page: str | None, around: frozenset[int]) -> tuple[list, list[tuple[st
         if not name or name in _INLINE:
             continue
         end_block()
-        if name not in _CONTAINERS:
-            if not found[2] and name not in _VOID:
+        opens, top = not found[2], re.split("[.!]", stack[-1])[0] if stack else ""
+        if opens and top not in _CONTAINERS and (top == name or top in _PARAGRAPHS):
+            stack.pop()  # an advert or the like that nobody has to close
+            while marked[-1:] and marked[-1][2] >= len(stack):
+                marked.pop()
+        held = name in _CONTAINERS or name == top
+        if opens and not held and name not in _VOID and found[4]:
+            held = _element(name, found[4], stack)[1] == _SURE
+        if not held:
+            if opens and name not in _VOID:
                 tokens.append(f"<{name}>")
-        elif not found[2]:
+        elif opens:
             element, sure = _element(name, found[4], stack)
             number += 1
             if sure and number not in around:
@@ -162,6 +175,10 @@ def _element(name: str, attributes: str, stack: list[str]) -> tuple[str, int]:
     words = {w for c in classes if not _ABOUT_CONTENT & set(parts := re.split("[^a-z]+", c)) for w in parts} & _SIGNS
     if not words or inside and words <= {"header"}:
         return label, 0
+    if words & _APART:
+        # "comments" and "ad-banner" say what the element is, "comments-area" what it may have to do with
+        said = any(c in _APART or _SIGNS.issuperset(re.split("[^a-z]+", c)) for c in classes)
+        return label, _SURE if said else _ADDED
     return label, _NAMED if words & set(classes) else _HINTED
 
 
@@ -302,14 +319,13 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     Pages without a host in their address share one wrapper.  A null or empty page has an empty text, and so has one
     with nothing but menus, headers, footers and the like.  Cut-off pages are read as far as they go."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\s]*)", 1)), F.lit(""))
-    wrappers = infer_wrappers(pages.select(host.alias("host"), "html")).select(
-        F.col("host").alias("_host"), F.col("article").alias("_article"), F.col("other").alias("_other"))
+    wrappers = infer_wrappers(pages.select(host.alias("host"), "html"))
 
     def texts(htmls: pd.Series, articles: pd.Series, others: pd.Series) -> pd.Series:
         return pd.Series([extracted_text(*row) for row in zip(htmls, articles, others)], dtype=object)
 
-    main = F.pandas_udf(texts, "string")(pages["html"], F.col("_article"), F.col("_other"))
-    return pages.join(wrappers, host == F.col("_host")).select(*[pages[f"`{c}`"] for c in pages.columns],
+    main = F.pandas_udf(texts, "string")(pages["html"], wrappers["article"], wrappers["other"])
+    return pages.join(wrappers, host == wrappers["host"]).select(*[pages[f"`{c}`"] for c in pages.columns],
                                                                main.alias("main_text"))
 
 

@@ -73,7 +73,7 @@ def test_benchmark_windows(spark):
         1: (12, 10, ["1"]), 2: (9, 0, []), 3: (5, 2, ["2"]), 4: (0, 0, []), 5: (0, 0, []), 6: (11, 11, ["1"])}
     assert decontaminate.character_spans("x ONE two, y", [1, 3]) == [(2, 9)]
     kept = decontaminate.drop_contaminated(docs, bench)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 4, 5]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     several, column = decontaminate.contamination(docs, bench, automaton_chars=10)
     assert {r[0]: r[1] for r in several.select("doc_id", column).collect()} == rows
 
@@ -136,6 +136,22 @@ def test_encoder_agrees_with_the_tokenizer_on_any_text():
     assert ids.tolist() == sum(whole, []) and counts.tolist() == list(map(len, whole))
 
 
+def test_clashing_columns_stay(spark, documents):
+    extra = documents.selectExpr("*", "1 AS _row", "2 AS _cuts", "3 AS _doc", "4 AS contamination")
+    bench = spark.createDataFrame([("i", "a b")], "item_id string, text string")
+    for kept in (simhash.drop_near_duplicates(extra), decontaminate.drop_contaminated(extra, bench),
+                 line_chunks.drop_repeated_chunks(extra).drop("removed_lines")):
+        assert kept.columns == extra.columns
+        assert {(r["_row"], r["_cuts"], r["_doc"], r["contamination"]) for r in kept.collect()} == {(1, 2, 3, 4)}
+
+
+def test_short_answers_reject_no_document(spark):
+    docs = spark.createDataFrame([(1, "yes we can"), (2, "so " + " ".join(f"w{i}" for i in range(10)))], "doc_id long, text string")
+    items = [("a", "Yes"), ("b", "can"), ("c", " ".join(f"W{i}" for i in range(10)))]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, bench).collect()] == [1]
+
+
 def test_slices_hold_whole_texts():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 5, None, "b" * 50, "", "c" * 6, "d" * 6]})
     parts = [s["text"].to_pylist() for s in encoding.slices(batch, size=12)]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ironwatch.llm import mixing, quality, topk, toxicity, wrappers
 
@@ -73,6 +78,8 @@ def test_mixing_reaches_the_weights(spark, labelled):
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in docs.collect()}
     assert mixing.remixed(docs.where("false"), labels).count() == 0
+    clashing = docs.withColumns({"_tokens": F.lit(1), "_member": F.lit(2), "whole": F.lit(3)})
+    assert mixing.remixed(clashing, labels, weights).columns == clashing.columns
 
 
 def test_nearest_vectors_equal_all_products(spark):
@@ -126,6 +133,51 @@ def test_containers_around_the_article_are_no_furniture(spark):
     assert rows == dict.fromkeys(bodies, text)
 
 
+def test_what_others_added_stays_out_whatever_its_length(spark):
+    """Made-up pages."""
+    text = "A text about bees"
+    many = "".join(f"<li><p>Comment {i}, which is rather long</p></li>" for i in range(30))
+    bodies = {
+        "comments": f"<div><p>{text}</p></div><section class='comments'>{many}</section>",
+        "area": f"<div><p>{text}</p></div><div id='comments-area'><ol class='comment-list'>{many}</ol></div>",
+        "inside": f"<article><p>{text}</p><div class='comments'><ul>{many}</ul></div></article>",
+        "advert": f"<article><p class='advertisement'>Buy now</p><p>{text}</p><h3 class=ad-banner>Buy</h3></article>",
+        "open": f"<article><p class='advertisement'>Buy now<p>{text}<p class='sponsored'>Buy</article>",
+        "item": f"<article>{text}<ul><li class='ad'><p>Buy</p><p>now</p></li></ul></article>",
+        "layout": f"<div class='with-comments'><div class='comments-open'><p>{text}</p></div></div>"}
+    pages = spark.createDataFrame([(k, f"http://{k}.example/", f"<html><body><nav>top</nav>{b}</body></html>", 1, 2)
+                                   for k, b in bodies.items()], "name string, url string, html string, _article int, host int")
+    found = wrappers.with_main_text(pages)
+    assert found.columns == [*pages.columns, "main_text"]
+    assert {r.name: r.main_text for r in found.collect()} == dict.fromkeys(bodies, text)
+
+
+def plain_score(model, text):
+    """The classifier's convolution, place by place over one text."""
+    words = [w.encode() for w in re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()]
+    known = {int(h): model.table[i + 1] for i, h in enumerate(model.hashes)}
+    places = [known.get(crc32(w), model.table[0]) for w in words] + [model.table[0]] * max(toxicity.WIDTHS)
+    total = model.shift
+    for k, width in enumerate(toxicity.WIDTHS):
+        for f in range(toxicity.FILTERS):
+            best = max(sum(float(places[at + j] @ model.filters[width][j][:, f]) for j in range(width))
+                       for at in range(len(places) - width + 1))
+            total += max(best + float(model.bias[width][f]), 0) * float(model.weights[k * toxicity.FILTERS + f])
+    return 1 / (1 + math.exp(-total))
+
+
+def test_score_of_a_text_is_the_same_alone_and_in_any_batch(labelled):
+    docs, labels = labelled
+    model = toxicity.train_toxicity(docs, labels)
+    texts = [r["text"] for r in docs.limit(60).collect()] + ["", None, "unheard of", ""]
+    texts = [t if t is None else re.sub("[^a-zA-Z0-9 ]", " ", t) for t in texts]
+    alone = [float(model.score(pa.array([t], pa.string()))[0]) for t in texts]
+    expected = [plain_score(model, t) for t in texts]
+    assert alone == pytest.approx(expected, abs=1e-4) and max(alone) > 0.5 > min(alone)
+    assert model.score(pa.array(texts)).tolist() == pytest.approx(alone, abs=1e-6)
+    assert model.score(pa.array(texts[::-1])).tolist()[::-1] == pytest.approx(alone, abs=1e-6)
+
+
 def test_repeated_pages_keep_their_text(spark):
     """Made-up pages without an article element: copies, a long common start, and a text that all pages share."""
     start = "word " * 60
