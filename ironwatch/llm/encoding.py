@@ -49,6 +49,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         before = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # or else each worker keeps what its largest slice took
         start = end
 
 
