@@ -12,6 +12,9 @@ would put that model's rows in one task, so the prefix sums are built in two lev
 Grid metrics (threshold search over 0.01 .. 0.99, fixed tables) use one aggregation per (model, grid step): each
 row is assigned the highest grid step it reaches, and cumulative sums over at most 100 steps per model give the
 counts at every threshold.  Comparisons are exact against the two-decimal grid values.
+
+All of these depend only on how many positives and negatives have each score.  Jobs that need several metrics count them
+once (``counted``) and pass the counts on instead of the scores.
 """
 
 from __future__ import annotations
@@ -29,19 +32,30 @@ def _div(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
+def counted(scores: DataFrame) -> DataFrame:
+    """One row per (model, distinct p) with its positives ``pos`` and negatives ``neg``, in place of the scores."""
+    pos, neg = _sides(scores)
+    return scores.groupBy("model", "p").agg(F.sum(pos).cast("bigint").alias("pos"), F.sum(neg).cast("bigint").alias("neg"))
+
+
+def _sides(scores: DataFrame) -> tuple[Column, Column]:
+    """How many positives and negatives a row stands for, in scores or their counts."""
+    if "pos" in scores.columns:
+        return F.col("pos"), F.col("neg")
+    return F.when(F.col("y") == 1, 1).otherwise(0), F.when(F.col("y") == 1, 0).otherwise(1)
+
+
 def class_totals(scores: DataFrame) -> DataFrame:
     """Per model: rows, positives, negatives."""
+    pos, neg = _sides(scores)
     return scores.groupBy("model").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("bigint").alias("positives"),
-        F.sum(F.when(F.col("y") == 1, 0).otherwise(1)).cast("bigint").alias("negatives"))
+        F.sum(pos + neg).cast("bigint").alias("rows"), F.sum(pos).cast("bigint").alias("positives"),
+        F.sum(neg).cast("bigint").alias("negatives"))
 
 
 def score_steps(scores: DataFrame) -> DataFrame:
     """One row per (model, distinct p): pos / neg at p and cumulative tp / fp for the rule ``predict 1 if >= p``."""
-    steps = scores.groupBy("model", "p").agg(
-        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col("y") == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
+    steps = scores if "pos" in scores.columns else counted(scores)
     bucket = F.least(F.lit(BUCKETS - 1), F.greatest(F.lit(0), F.floor(F.col("p") * BUCKETS).cast("int")))
     steps = steps.withColumn("_b", bucket)
     totals = steps.groupBy("model", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
@@ -90,24 +104,19 @@ def confusion_at(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Confusion counts at per-model thresholds ``(model, threshold)`` (several per model allowed).  The
     threshold table has a few rows per model and is broadcast, so a model's scores stay where they are."""
     j = scores.join(F.broadcast(thresholds), "model")
-    hit = F.col("p") >= F.col("threshold")
-    pos = F.col("y") == 1
-    return j.groupBy("model", "threshold").agg(
-        F.sum(F.when(~hit & ~pos, 1).otherwise(0)).cast("bigint").alias("tn"),
-        F.sum(F.when(hit & ~pos, 1).otherwise(0)).cast("bigint").alias("fp"),
-        F.sum(F.when(~hit & pos, 1).otherwise(0)).cast("bigint").alias("fn"),
-        F.sum(F.when(hit & pos, 1).otherwise(0)).cast("bigint").alias("tp"))
+    return j.groupBy("model", "threshold").agg(*_confusion(scores, F.col("p") >= F.col("threshold")))
+
+
+def _confusion(scores: DataFrame, hit: Column) -> list[Column]:
+    pos, neg = _sides(scores)
+    count = lambda side, amount: F.sum(F.when(side, amount).otherwise(0)).cast("bigint")
+    return [count(~hit, neg).alias("tn"), count(hit, neg).alias("fp"), count(~hit, pos).alias("fn"),
+            count(hit, pos).alias("tp")]
 
 
 def confusion_counts(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
-    hit = F.col("p") >= F.lit(threshold)
-    pos = F.col("y") == 1
-    return scores.groupBy("model").agg(
-        F.lit(float(threshold)).alias("threshold"),
-        F.sum(F.when(~hit & ~pos, 1).otherwise(0)).cast("bigint").alias("tn"),
-        F.sum(F.when(hit & ~pos, 1).otherwise(0)).cast("bigint").alias("fp"),
-        F.sum(F.when(~hit & pos, 1).otherwise(0)).cast("bigint").alias("fn"),
-        F.sum(F.when(hit & pos, 1).otherwise(0)).cast("bigint").alias("tp"))
+    return scores.groupBy("model").agg(F.lit(float(threshold)).alias("threshold"),
+                                       *_confusion(scores, F.col("p") >= F.lit(threshold)))
 
 
 def metric_columns(tn="tn", fp="fp", fn="fn", tp="tp") -> list[Column]:
@@ -134,9 +143,9 @@ def _grid_step(p: Column, steps: int) -> Column:
 
 def grid_confusion(scores: DataFrame, steps: int = GRID_STEPS) -> DataFrame:
     """Confusion counts at every threshold k / steps, k = 1 .. steps-1, per model."""
+    pos, neg = _sides(scores)
     per_step = scores.groupBy("model", _grid_step(F.col("p"), steps).alias("k")).agg(
-        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col("y") == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
+        F.sum(pos).cast("bigint").alias("pos"), F.sum(neg).cast("bigint").alias("neg"))
     totals = class_totals(scores)
     grid = totals.select("model", "positives", "negatives",
                          F.explode(F.sequence(F.lit(1), F.lit(steps - 1))).alias("k"))

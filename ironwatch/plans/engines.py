@@ -62,6 +62,22 @@ def engine_life_benchmark_job(spark: SparkSession, tables_dir: str, output_dir:
     return found
 
 
+def failure_warning_backtest(spark: SparkSession, tables_dir: str, threshold: float = 0.70, output_dir: str | None = None
+                             ) -> DataFrame:
+    """When the risk alarm would have come for every training engine, judged by what other engines teach.  With
+    ``output_dir``, the probability of every cycle and a summary for each FD number are written there."""
+    parsed = cmapss_text_parse(spark, tables_dir).where("kind = 'train'")
+    labels = cmapss.train_labels(parsed).select(*engine_life.UNIT, "line_no", "risk_label")
+    rows = engine_life.one_row_per_cycle(parsed.join(labels, [*engine_life.UNIT, "line_no"]))
+    judged = materialize(engine_life.risk_without_own_rows(rows))
+    found = engine_life.first_warnings(judged, threshold)
+    if output_dir:
+        judged.write.parquet(f"{output_dir}/probabilities")
+        found.groupBy("fd").agg(F.count(F.when(F.col("lead_cycles").isNull(), 1)).alias("units_without_warning"),
+                                F.median("lead_cycles").alias("median_lead")).write.json(f"{output_dir}/summary")
+    return found
+
+
 def life_errors(found: DataFrame) -> DataFrame:
     """RMSE, MAE and R² of predicted lives for each FD number, and overall where ``fd`` is null."""
     error = F.col("predicted_rul") - F.col("true_rul")

@@ -14,9 +14,9 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "model_scores").select("row_id", "model", "y", "p")
 
 
-def _kept_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scores, read once, for queries that combine several metrics."""
-    return materialize(_scores(spark, tables_dir))
+def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scores, read once and counted, for queries that combine several metrics."""
+    return materialize(ev.counted(_scores(spark, tables_dir)))
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -44,11 +44,11 @@ def threshold_search(spark: SparkSession, tables_dir: str, min_recall: float = e
 
 
 def threshold_table(spark: SparkSession, tables_dir: str, min_recall: float = ev.MIN_RECALL) -> DataFrame:
-    return ev.threshold_table(_kept_scores(spark, tables_dir), min_recall)
+    return ev.threshold_table(_counts(spark, tables_dir), min_recall)
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.model_comparison(_kept_scores(spark, tables_dir))
+    return ev.model_comparison(_counts(spark, tables_dir))
 
 
 def fusion_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +56,7 @@ def fusion_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fused_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = _kept_scores(spark, tables_dir)
-    return ev.fused_probability(scores, ev.fusion_weights(scores))
+    return ev.fused_probability(_scores(spark, tables_dir), ev.fusion_weights(_counts(spark, tables_dir)))
 
 
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_single(scored: DataFrame, name: str, min_recall: float = ev.MIN_RECALL) -> DataFrame:
     """Average precision, ROC AUC and the chosen threshold's metrics of one score column ``(y, p)``."""
-    s = materialize(scored.select(F.lit(name).alias("model"), "y", "p"))
+    s = materialize(ev.counted(scored.select(F.lit(name).alias("model"), "y", "p")))
     ap = ev.average_precision(s).select("model", "average_precision")
     auc = ev.roc_auc(s)
     chosen = ev.threshold_search(s, min_recall)
@@ -80,7 +79,7 @@ def fused_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fusion_metric_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted mean of the models' own metrics (an estimate, not an evaluation of fused scores)."""
-    scores = _kept_scores(spark, tables_dir)
+    scores = _counts(spark, tables_dir)
     weights = ev.fusion_weights(scores)
     comp = ev.model_comparison(scores).join(F.broadcast(weights), "model")
     w = F.col("weight")
@@ -93,7 +92,7 @@ def fusion_metric_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_config(spark: SparkSession, tables_dir: str) -> DataFrame:
-    best = ev.model_comparison(_kept_scores(spark, tables_dir)).where(F.col("rank") == 1)
+    best = ev.model_comparison(_counts(spark, tables_dir)).where(F.col("rank") == 1)
     return best.select("model", F.col("threshold").alias("risk_alert_threshold"),
                        F.greatest(F.lit(0.9), F.col("threshold")).alias("risk_critical_threshold"))
 

@@ -47,12 +47,16 @@ def retrain_gate(spark: SparkSession, tables_dir: str, minimum: int = 10) -> Dat
     return gate.withColumn("retrain", ~((F.col("review_labels") < minimum) & (F.col("feedback_samples") < minimum)))
 
 
+def alert_verdicts(reviews: DataFrame) -> DataFrame:
+    """``alert_id`` and ``verdict``, the label of its last usable review."""
+    return reviews.withColumn("verdict", fb.stream_label("review_label")).where(F.col("verdict").isNotNull()) \
+        .groupBy("alert_id").agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
+
+
 def alert_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many alerts of each type people confirmed or found false, by the last usable review of each alert."""
-    verdicts = read(spark, tables_dir, "alert_reviews").withColumn("verdict", fb.stream_label("review_label")) \
-        .where(F.col("verdict").isNotNull()).groupBy("alert_id") \
-        .agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
-    alerts = state.alert_upsert(spark, tables_dir).select("alert_id", "alert_type").join(verdicts, "alert_id", "left")
+    alerts = state.alert_upsert(spark, tables_dir).select("alert_id", "alert_type") \
+        .join(alert_verdicts(read(spark, tables_dir, "alert_reviews")), "alert_id", "left")
     counts = alerts.groupBy("alert_type").agg(
         F.count(F.lit(1)).alias("alerts"), F.count("verdict").alias("reviewed"),
         F.count(F.when(F.col("verdict") == 1, 1)).alias("confirmed"),

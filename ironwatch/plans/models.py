@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
-from ironwatch.operators import feedback as fbo
 from ironwatch.operators import forest, linear, ml
 from ironwatch.operators import training as tr
 from ironwatch.operators.drift import distribution_distance
@@ -178,8 +177,9 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, parallelism: int
 def _evaluate_models(test_scores: DataFrame) -> DataFrame:
     """Comparison table of several models' test scores (model, y, p), best first, and their weighted fusion, which is
     not ranked."""
-    comp = ev.model_comparison(test_scores).drop("tn", "fp", "fn", "tp", "accuracy")
-    weights = ev.fusion_weights(test_scores)
+    counts = materialize(ev.counted(test_scores))
+    comp = ev.model_comparison(counts).drop("tn", "fp", "fn", "tp", "accuracy")
+    weights = ev.fusion_weights(counts)
     fused = ev.fused_probability(test_scores, weights)
     fusion = evaluation.evaluate_single(fused, "fusion").drop("qualified", "accuracy")
     return comp.unionByName(fusion.withColumn("rank", F.lit(None).cast("int"))).select(

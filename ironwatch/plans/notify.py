@@ -27,17 +27,14 @@ def webhook_config_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notify.config_list(read(spark, tables_dir, "webhook_targets"))
 
 
-def webhook_config_apply(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add every row of ``webhook_targets`` as a new target and return what is stored of each, or that it was rejected.
-    With ``output_dir``, the table of targets is written there, secrets included."""
-    rows = read(spark, tables_dir, "webhook_targets")
-    requests = rows.select(F.col("webhook_id").alias("request_no"), F.lit(targets.ADD).alias("action"),
-                           *targets.STORED, F.lit(False).alias("clear_secret"))
-    table, outcome = targets.replay(requests)
+def apply_target_requests(requests: DataFrame, stored: DataFrame | None = None, output_dir: str | None = None
+                          ) -> DataFrame:
+    """Apply requests to add, change and delete notification targets to the ``stored`` ones, and return what became of each
+    request.  With ``output_dir``, the new table of targets is written there, secrets included."""
+    table, outcome = targets.replay(requests, stored)
     if output_dir:
         table.write.parquet(output_dir)
-    return outcome.select("webhook_id", "accepted", "name", "webhook_type", "webhook_url", "min_risk_level", "enabled",
-                          "sign_secret_configured")
+    return outcome
 
 
 def delivery_log_page(spark: SparkSession, tables_dir: str, page: int = 0, size: int = 20) -> DataFrame:

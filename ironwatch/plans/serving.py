@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ironwatch.functions.exprs import blank, norm_text
 from ironwatch.operators import evaluate as ev
 from ironwatch.operators.feedback import stream_label
-from ironwatch.plans import feedback, registry
+from ironwatch.plans import feedback
 from ironwatch.sources.tables import read
 
 

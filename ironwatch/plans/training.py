@@ -7,28 +7,23 @@ from pyspark.sql import functions as F
 
 from ironwatch.operators import training as tr
 from ironwatch.plans.sensor import offline_warehouse_job
-from ironwatch.schemas import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, PREDICTION_COLUMNS
-from ironwatch.session import materialize, work_folder
-from ironwatch.sources.archive import read_archive, read_training_csv, write_archive, write_training_csv
-from ironwatch.sources.tables import read
+from ironwatch.schemas import FEATURE_TABLE_COLUMNS, MODEL_FEATURES
+from ironwatch.session import materialize
+from ironwatch.sources.archive import read_archive, read_training_csv, write_training_csv
 
 
 def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.label_windows(offline_warehouse_job(spark, tables_dir))
 
 
-def message_archive_training_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all prediction messages, build the labelled training set from the archive alone, and export it.
-
-    Below ``output_dir`` (by default a work folder) lie ``archive``, ``skipped`` (the number of lines that were no
-    messages) and ``training``, the exported set, which is what the job returns."""
-    folder = output_dir or work_folder(spark, "archive")
-    write_archive(read(spark, tables_dir, "risk_predictions"), f"{folder}/archive", ["received_at", "msg_id"],
-                  PREDICTION_COLUMNS)
-    lines = read_archive(spark, f"{folder}/archive")
-    lines.agg(F.count(F.when(~F.col("accepted"), 1)).alias("skipped_lines")).write.json(f"{folder}/skipped")
-    write_training_csv(archived_training_set(lines), f"{folder}/training")
-    return read_training_csv(spark, f"{folder}/training")
+def training_from_archive(spark: SparkSession, archive: str, output_dir: str) -> DataFrame:
+    """Build the labelled training set from an archive of prediction messages, a file or a folder of JSON lines, and export
+    it.  Below ``output_dir`` lie ``skipped`` (the number of lines that were no messages) and ``training``, the exported
+    set, which is also returned."""
+    lines = read_archive(spark, archive)
+    lines.agg(F.count(F.when(~F.col("accepted"), 1)).alias("skipped_lines")).write.json(f"{output_dir}/skipped")
+    write_training_csv(archived_training_set(lines), f"{output_dir}/training")
+    return read_training_csv(spark, f"{output_dir}/training")
 
 
 def archived_training_set(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from ironwatch.operators import alerts as alert_ops
 from ironwatch.operators import feedback as fb
 from ironwatch.operators import recommend as rec
 from ironwatch.operators import upsert
+from ironwatch.sources import messages
 from ironwatch.streaming.windowed import _write
 
 BUCKETS = 64
@@ -71,6 +72,19 @@ def message_stream(spark: SparkSession, source: str, schema: str, fmt: str = "pa
     return reader.format(fmt).load(source)
 
 
+def json_stream(spark: SparkSession, source: str, fields: dict[str, str], required: str, fmt: str = "text",
+                kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """A topic of JSON messages as a stream of typed rows, such as alerts (``messages.ALERT_FIELDS``) or reviews
+    (``messages.REVIEW_FIELDS``).  ``source`` is a folder of lines, or with ``fmt='kafka'`` a topic.  ``accepted`` is false
+    for messages that are no object with the ``required`` field; their text stays in ``value``."""
+    if fmt == "kafka":
+        options = {"startingOffsets": "earliest", "subscribe": source, **(kafka_options or {})}
+        raw = spark.readStream.format("kafka").options(**options).load().select(F.col("value").cast("string").alias("value"))
+    else:
+        raw = spark.readStream.schema("value string").format(fmt).load(source)
+    return messages.read_objects(raw, fields, required)
+
+
 def start(stream: DataFrame, job: KeyedRecomputeStream, checkpoint: str):
     return stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint).start()
 

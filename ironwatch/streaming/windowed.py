@@ -129,12 +129,14 @@ def sensor_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_fi
                   kafka_options: dict[str, str] | None = None) -> DataFrame:
     """The sensor topic as a stream of (record_id, arrival_ts, channel, value) from its earliest message.
 
-    ``fmt='kafka'`` reads a Kafka topic (value as text, offset as record id, broker timestamp as arrival);
-    otherwise a folder of files in delivery order."""
+    ``fmt='kafka'`` reads a Kafka topic (value as text, partition and offset as record id, broker timestamp as arrival),
+    from its end with ``startingOffsets`` 'latest' in ``kafka_options``; otherwise a folder of files in delivery order."""
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", **(kafka_options or {})}
         raw = spark.readStream.format("kafka").options(**opts).load()
-        return raw.select(F.col("offset").alias("record_id"), F.col("timestamp").alias("arrival_ts"),
+        # offsets count up within a partition of the topic, and repeat across partitions
+        number = F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset")
+        return raw.select(number.alias("record_id"), F.col("timestamp").alias("arrival_ts"),
                           F.lit("producer").alias("channel"), F.col("value").cast("string").alias("value"))
     schema = "record_id BIGINT, arrival_ts TIMESTAMP, channel STRING, value STRING"
     reader = spark.readStream.schema(schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ironwatch.operators import engine_life
 from ironwatch.plans import engines, sensor, training
-from ironwatch.schemas import FEATURE_TABLE_COLUMNS, camel
+from ironwatch.schemas import FEATURE_TABLE_COLUMNS, PREDICTION_COLUMNS, camel
 from ironwatch.sources import archive
 from tests.conftest import assert_same_rows
 
@@ -23,8 +23,10 @@ def _folder() -> str:
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_archive_gives_the_training_set(spark, tables, request):
     folder, out = request.getfixturevalue(tables), _folder()
-    found = training.message_archive_training_job(spark, folder, out)
-    log = spark.read.parquet(f"{folder}/risk_predictions.parquet").toPandas().sort_values(["received_at", "msg_id"])
+    messages = spark.read.parquet(f"{folder}/risk_predictions.parquet")
+    archive.write_archive(messages, f"{out}/archive", ["received_at", "msg_id"], PREDICTION_COLUMNS)
+    found = training.training_from_archive(spark, f"{out}/archive", out)
+    log = messages.toPandas().sort_values(["received_at", "msg_id"])
     first = log.drop_duplicates(["machine_id", "window_start", "window_end", "cycle_end"])[FEATURE_TABLE_COLUMNS]
     first = first.replace([math.inf, -math.inf], None)
     first["rul"] = first.groupby("machine_id")["cycle_end"].transform("max") - first["cycle_end"]

@@ -8,21 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from ironwatch.operators import targets
-from ironwatch.plans import feedback, intake, notify
+from ironwatch.plans import feedback, intake
+from ironwatch.schemas import camel
 from ironwatch.sources import messages
 from tests.conftest import compare_with_sql
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_every_review_comes_back_as_it_was(spark, tables, request):
-    folder = request.getfixturevalue(tables)
-    found = intake.review_message_intake(spark, folder)
-    assert found.columns == ["source", "message_id", "accepted", *messages.REVIEW_FIELDS]
-    reviews = spark.read.parquet(f"{folder}/alert_reviews.parquet").where("length(trim(alert_id)) > 0")
-    sent = sorted(map(repr, reviews.select("review_id", *messages.REVIEW_FIELDS).collect()))
-    read = found.where("source = 'review' AND accepted").select(F.col("message_id").alias("review_id"), *messages.REVIEW_FIELDS)
-    assert sorted(map(repr, read.collect())) == sent
-    assert found.where("source = 'stray' AND accepted").count() == 0
+def test_reviews_come_back_and_all_else_is_kept(spark, odd_dir, tmp_path):
+    reviews = spark.read.parquet(f"{odd_dir}/alert_reviews.parquet").where("length(trim(alert_id)) > 0")
+    sent = reviews.select(F.col("review_id").cast("string").alias("message_id"), F.to_json(F.struct(
+        *[F.col(c).alias(camel(c)) for c in messages.REVIEW_FIELDS])).alias("value"))
+    strays = spark.createDataFrame([("s1", "{bad"), ("s2", ' {"machineId":7}')], "message_id string, value string")
+    found = intake.review_intake(sent.unionByName(strays), f"{tmp_path}/rejected")
+    read = found.where("accepted").select(F.col("message_id").cast("bigint").alias("review_id"), *messages.REVIEW_FIELDS)
+    assert sorted(map(repr, read.collect())) == \
+        sorted(map(repr, reviews.select("review_id", *messages.REVIEW_FIELDS).collect()))
+    kept = spark.read.parquet(f"{tmp_path}/rejected").collect()
+    assert sorted(map(tuple, kept)) == [("s1", "{bad"), ("s2", ' {"machineId":7}')]
 
 
 @pytest.mark.parametrize("text, accepted", [
@@ -90,18 +92,6 @@ def test_requests_match_a_plain_replay(spark, seed):
     assert sorted(map(repr, second.collect())) == sorted(map(repr, table.collect()))
 
 
-def test_targets_are_added_with_defaults(spark, small_dir):
-    rows = {r["webhook_id"]: r for r in notify.webhook_config_apply(spark, small_dir).collect()}
-    given = spark.read.parquet(f"{small_dir}/webhook_targets.parquet").collect()
-    assert len(rows) == len(given)
-    for r in given:
-        out, url = rows[r["webhook_id"]], (r["webhook_url"] or "").strip()
-        assert out["accepted"] == bool(url) and out["webhook_url"] == (url or None)
-        if url:
-            assert out["webhook_type"] == ((r["webhook_type"] or "").strip() or "GENERIC")
-            assert out["sign_secret_configured"] == int(bool((r["webhook_sign_secret"] or "").strip()))
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_alert_rule_quality(spark, tables, request):
     folder = request.getfixturevalue(tables)

@@ -10,7 +10,10 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ironwatch.operators.upsert import ALERTS
 from ironwatch.plans import alerting, sensor
+from ironwatch.sources import messages
+from ironwatch.sources.keyed_table import KeyedTable
 from ironwatch.streaming import keyed, windowed
 from tests.conftest import assert_same_rows
 
@@ -81,3 +84,18 @@ def test_alert_stream_equals_batch(spark, small_dir):
     q.stop()
     batch = alerting.online_alert_job(spark, small_dir)
     assert_same_rows(job.current(spark).select(*batch.columns).toPandas(), batch.toPandas())
+
+
+def test_alert_topic_feeds_a_stored_table(spark, small_dir):
+    """Alert messages are published as JSON lines, read back as a stream and merged into the alert table."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.read.parquet(f"{small_dir}/alert_events.parquet")
+    columns = [c for c in messages.ALERT_FIELDS]
+    messages.as_messages(log, "alert_id", 0, [*columns, "created_at"]).select("value") \
+        .unionByName(spark.createDataFrame([("{bad",)], "value string")).write.text(f"{work}/topic")
+    stream = keyed.json_stream(spark, f"{work}/topic", messages.ALERT_FIELDS | {"created_at": "timestamp"}, "alert_id")
+    table = KeyedTable(spark, f"{work}/alerts", ALERTS)
+    stream.writeStream.foreachBatch(lambda batch, _: table.upsert(batch.where("accepted"))) \
+        .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    shown = [c for c in ALERTS.columns if not c.endswith("_at")]
+    assert_same_rows(table.read().select(*shown).toPandas(), ALERTS.merge(log).select(*shown).toPandas())
