@@ -187,6 +187,18 @@ def test_passages_of_any_length_are_removed_whole(spark):
         n * 10 + k: (f"own {n} {k}\nend {n} {k}", n) for n in passages for k in range(3)}
 
 
+def test_chunks_are_cut_alike_wherever_a_passage_stands(spark):
+    passage = [f"line {i} of a long passage" for i in range(60)]
+    digests = [{c["digest"] for c in line_chunks.line_chunks("\n".join([*before, *passage, "end"]))}
+               for before in ([], ["one"], ["one", "two", "", "three"])]
+    assert len(set.intersection(*digests)) >= min(map(len, digests)) - 3 >= 8
+    text = "\n".join(passage)
+    docs = spark.createDataFrame([(1, text), (2, "own\n" + text)], "doc_id long, text string")
+    cuts = line_chunks.repeated_chunks(docs).first()["cuts"]
+    assert max(c["end"] - c["start"] for c in cuts) > 2 and len(cuts) < 40
+    assert all(c["passage"] == "\n".join(passage[c["start"] - 1:c["end"] - 1]) for c in cuts)
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.py", "nothing here"), ("a/b/y.py", None),
