@@ -50,6 +50,20 @@ def test_toxic_texts_are_found(spark, labelled):
     assert kept.columns == docs.columns and 700 < kept.count() < 745
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark, labelled, monkeypatch):
+    docs, labels = labelled
+    monkeypatch.setattr(toxicity, "PART_ROWS", 200)  # several tasks
+    rows = toxicity.labelled_texts(docs, labels)
+    assert rows.rdd.getNumPartitions() > 2 and rows.count() == docs.join(labels, "doc_id").where("toxic IS NOT NULL") \
+        .where("crc32(cast(cast(doc_id AS string) AS binary)) % 4 <> 2").count()
+    words = {r["word"]: (r["toxic"], r["clean"]) for r in toxicity.count_words(rows).collect()}
+    holds = [(r["toxic"], "blorg" in r["text"].lower()) for r in rows.collect()]
+    assert words[crc32(b"blorg")] == (holds.count((1, True)), holds.count((0, True)))
+    model = toxicity.train_toxicity(docs, labels)
+    y, p = scores(docs, labels, toxicity.toxicity_score(docs.text, model, spark), 4, 2, "toxic")
+    assert ((p >= 0.3) == y).mean() > 0.97
+
+
 def test_quality_from_positive_and_unlabelled_texts(spark, labelled):
     docs, labels = labelled
     model = quality.train_quality(docs, labels)
