@@ -91,3 +91,12 @@ def test_text_after_the_object_and_line_ends_in_numbers(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, value string")
     rows = {r.id: (r.machine_id, r.cycle) for r in parse_readings(frame).collect()}
     assert rows == {0: (3, 5), 1: (None, None), 2: (None, None), 3: (None, None), 4: (3, None)}
+
+
+def test_counting_gateway_lines_parses_each_line_once(spark):
+    feed = spark.createDataFrame([(1, "socket", '{"machineId":7,"pressure":1,"temperature":2}'), (2, "socket", "x"), (3, "socket", " ")],
+                                 "record_id long, channel string, value string")
+    counts = sensor.gateway_counters(sensor.gateway_line_check(feed))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert not [line for line in plan if "Filter" in line and "from_json" in line]
+    assert sorted(map(tuple, counts.collect()), key=str) == [("7", 1, 0), (None, 0, 1)]
