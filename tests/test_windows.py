@@ -115,3 +115,14 @@ def test_sliding_reading_in_six_windows(spark):
     bad = exploded.where(~((F.col("window_start") <= F.col("event_time"))
                            & (F.col("event_time") < F.col("window_start") + 30_000)))
     assert bad.count() == 0
+
+
+def test_sliding_windows_are_shuffled_before_readings_are_repeated(spark):
+    rows = [(i, dt.datetime(2026, 1, 1, 0, 0, 1), 1, i, 1.0 * i, 2.0, 3.0, 590_000 + 1_000 * i) for i in range(20)]
+    readings = spark.createDataFrame(rows, "record_id long, arrival_ts timestamp, machine_id int, cycle int, pressure double, "
+                                           "temperature double, speed double, event_time long")
+    features = windows.sliding_features(readings)
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r["window_start"]: (r["sample_count"], r["cycle_start"], r["pressure_trend"]) for r in features.collect()}
+    inside = {s: [i for i in range(20) if s <= 590_000 + 1_000 * i < s + 30_000] for s in range(565_000, 610_000, 5_000)}
+    assert got == {s: (len(i), i[0], i[-1] - i[0]) for s, i in inside.items()}
