@@ -126,3 +126,12 @@ def test_sliding_windows_are_shuffled_before_readings_are_repeated(spark):
     got = {r["window_start"]: (r["sample_count"], r["cycle_start"], r["pressure_trend"]) for r in features.collect()}
     inside = {s: [i for i in range(20) if s <= 590_000 + 1_000 * i < s + 30_000] for s in range(565_000, 610_000, 5_000)}
     assert got == {s: (len(i), i[0], i[-1] - i[0]) for s, i in inside.items()}
+
+
+def test_trailing_windows_shuffle_readings_once(spark):
+    rows = [(i, dt.datetime(2026, 1, 1, 0, 0, i), 1, i, 1.0 * i, 2.0, 3.0, 1_000 * i) for i in range(50)]
+    readings = spark.createDataFrame(rows, "record_id long, arrival_ts timestamp, machine_id int, cycle int, pressure double, "
+                                           "temperature double, speed double, event_time long")
+    features = windows.trailing_features(readings)
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r["record_id"]: r["sample_count"] for r in features.collect()} == {i: min(i, 30) + 1 for i in range(50)}
