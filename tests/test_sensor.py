@@ -100,3 +100,11 @@ def test_counting_gateway_lines_parses_each_line_once(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString().split("\n")
     assert not [line for line in plan if "Filter" in line and "from_json" in line]
     assert sorted(map(tuple, counts.collect()), key=str) == [("7", 1, 0), (None, 0, 1)]
+
+
+def test_readings_are_parsed_once(spark):
+    feed = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "socket", '{"machineId":7}'), (2, None, "socket", '{} {"machineId":7}')],
+                                 "record_id long, arrival_ts timestamp, channel string, value string")
+    parsed = sensor.parse_sensor(feed)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert {r["record_id"]: r["machine_id"] for r in parsed.collect()} == {1: 7, 2: None}
