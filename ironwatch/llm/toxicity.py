@@ -3,13 +3,12 @@
 Words are hashed to 32 bits and looked up in a table of embeddings; filters over one, two and three words slide over
 the whole text, and the strongest response of each filter anywhere in it decides.  So a few toxic words count in a
 text of any length.  The model is fitted on all labelled documents: each task goes over its share of them from the same
-start, and the average of the tasks' models is the start of the next round.  Word counts and thresholds are taken from all
-of them, too.  The model is a few megabytes; scoring runs in the tasks, one Arrow batch at a time.
+start, and the average of the tasks' models is the start of the next round.  Only what a task changed is shuffled, and the
+average is taken on the executors.  Word counts and thresholds are taken from all documents, too.  The model is a few megabytes; scoring runs in the tasks, one Arrow batch at a time.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass, field
@@ -26,7 +25,7 @@ from ironwatch.llm.storage import stored
 from ironwatch.llm.words import split_words
 from ironwatch.sources.tables import read
 
-#: Labelled documents that one task trains on, as far as PARTS allows, and the most tasks (each returns a whole model).
+#: Labelled documents that one task trains on, as far as PARTS allows, and the most tasks.
 PART_ROWS, PARTS, ROUNDS, SEED = 5000, 32, 5, 7
 #: Words with an embedding: those that tell the classes apart best.
 VOCABULARY = 1 << 15
@@ -37,6 +36,8 @@ PREDICT_AT = 0.3
 FOLDS, HELD_OUT = 4, 2
 #: Validation documents of either class that a language needs for a threshold of its own.
 LANGUAGE_ROWS = 20
+#: Changes of parameters are added up as whole numbers of this fraction, so that their sum does not depend on the order.
+_UNIT = 2.0 ** -40
 _PAD = max(WIDTHS)
 _TEXTS = 500
 
@@ -52,6 +53,21 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)
     threshold: float = PREDICT_AT
 
+    def parameters(self) -> np.ndarray:
+        """All parameters in rows of SIZE numbers, the table first."""
+        rest = [np.ravel(part) for w in WIDTHS for part in (self.filters[w], self.bias[w])]
+        rest = np.concatenate([*rest, self.weights, [self.shift]])
+        return np.concatenate([self.table, np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)]).astype(np.float64)
+
+    def with_parameters(self, values: np.ndarray) -> ToxicityModel:
+        """A copy with the given :meth:`parameters`."""
+        out, rest = deepcopy(self), values[len(self.table):].ravel()
+        out.table[:] = values[:len(self.table)]
+        for part in [*(part for w in WIDTHS for part in (out.filters[w], out.bias[w])), out.weights]:
+            part[...], rest = rest[:part.size].reshape(part.shape), rest[part.size:]
+        out.shift = float(np.float32(rest[0]))
+        return out
+
     def rows(self, words: list[bytes]) -> np.ndarray:
         """Table rows of the given words."""
         hashed = np.fromiter(map(crc32, words), np.uint32, len(words))
@@ -123,9 +139,11 @@ def first_model(train: DataFrame, toxic: int, clean: int) -> ToxicityModel:
     return model
 
 
-def train_round(model: ToxicityModel, train: DataFrame, number: int) -> ToxicityModel:
-    """The average of the models that the partitions of ``train`` make of ``model``, each by its number of texts."""
+def train_round(model: ToxicityModel, train: DataFrame, number: int, total: int) -> ToxicityModel:
+    """The average of the models that the partitions of ``train`` (``total`` texts) make of ``model``, each by its number of
+    texts."""
     shared = train.sparkSession.sparkContext.broadcast(model)
+    columns = [f"c{i}" for i in range(SIZE)]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, state, texts = deepcopy(shared.value), {}, 0
@@ -136,17 +154,15 @@ def train_round(model: ToxicityModel, train: DataFrame, number: int) -> Toxicity
             toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.float32)
             _descend(own, rows, starts, counts, toxic, rng.permutation(len(counts)), state)
             texts += len(counts)
-        if texts:
-            yield pa.RecordBatch.from_pydict({"texts": [texts], "model": [pickle.dumps(own)]})
-    parts = [(r["texts"], pickle.loads(r["model"])) for r in train.mapInArrow(fit, "texts long, model binary").collect()]
-    parts.sort(key=lambda part: (part[0], part[1].shift))  # sums of fractions depend on the order
-    total = sum(texts for texts, _ in parts)
-
-    def mean(value):
-        return sum(value(own) * np.float32(texts / total) for texts, own in parts)
-    return ToxicityModel(model.hashes, mean(lambda m: m.table), {w: mean(lambda m: m.filters[w]) for w in WIDTHS},
-                         {w: mean(lambda m: m.bias[w]) for w in WIDTHS}, mean(lambda m: m.weights),
-                         float(mean(lambda m: m.shift)))
+        change = own.parameters() - shared.value.parameters()
+        place = np.flatnonzero(change.any(1))
+        change = np.rint(change[place] * (texts / total / _UNIT)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"place": place, **dict(zip(columns, change.T.copy()))})
+    changes = train.mapInArrow(fit, ", ".join(f"{c} long" for c in ["place", *columns])).groupBy("place") \
+        .agg(*[F.sum(c).alias(c) for c in columns]).toPandas()  # a row for each word of the table at most
+    values = model.parameters()
+    values[changes["place"].to_numpy(int)] += changes[columns].to_numpy(float) * _UNIT
+    return model.with_parameters(values)
 
 
 def fit_thresholds(model: ToxicityModel, check: DataFrame) -> None:
@@ -236,12 +252,15 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     documents outside the held-out fold, dealt to tasks and ordered by a hash, so that a rerun fits the same model."""
     usable = labels.where("toxic IN (0, 1)").where(~in_fold(FOLDS, HELD_OUT)).where("doc_id IS NOT NULL") \
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang")).join(usable, "doc_id")
     parts = min(PARTS, max(1, -(-usable.count() // PART_ROWS)))
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    # dealt by the key of the join, the texts are shuffled once, for the join and for the tasks that train on them
+    rows = documents.where("doc_id IS NOT NULL").where(~in_fold(FOLDS, HELD_OUT)) \
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang")).repartition(parts, "doc_id") \
+        .join(usable.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id")
     place = F.xxhash64("doc_id", "text")
     return stored(rows.select("text", "lang", "toxic", place.alias("place"), (F.pmod(place, F.lit(5)) == 0).alias("check"))
-                  .repartition(parts, "place").sortWithinPartitions("place", "lang"))
+                  .sortWithinPartitions("place", "lang"))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -257,7 +276,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         model.weights[:], model.shift = 0, float(np.log(share / (1 - share)))
         return model
     for number in range(ROUNDS):
-        model = train_round(model, train.select("text", "toxic"), number)
+        model = train_round(model, train.select("text", "toxic"), number, toxic + clean)
     fit_thresholds(model, check)
     return model
 

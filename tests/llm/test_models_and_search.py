@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 from zlib import crc32
@@ -64,6 +65,22 @@ def test_toxicity_learns_from_all_labelled_texts(spark, labelled, monkeypatch):
     assert ((p >= 0.3) == y).mean() > 0.97
 
 
+def test_toxicity_sends_no_more_to_the_driver_for_more_tasks(spark, labelled, monkeypatch):
+    docs, labels = labelled
+    frame, sent = type(docs), []
+    for name in ("collect", "toPandas"):
+        def counted(self, whole=getattr(frame, name)):
+            out = whole(self)
+            sent[-1] += len(pickle.dumps(out))
+            return out
+        monkeypatch.setattr(frame, name, counted)
+    for rows in (300, 20):
+        sent.append(0)
+        monkeypatch.setattr(toxicity, "PART_ROWS", rows)
+        toxicity.train_toxicity(docs, labels)
+    assert 0 < sent[1] < 1.5 * sent[0]
+
+
 def test_quality_from_positive_and_unlabelled_texts(spark, labelled):
     docs, labels = labelled
     model = quality.train_quality(docs, labels)
