@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
-from ironwatch.operators import forest, ml
+from ironwatch.operators import forest, ml, perceptron
 from ironwatch.operators.training import assign_split
 from ironwatch.plans.training import training_set_build, training_with_split
 from ironwatch.schemas import MODEL_FEATURES
@@ -44,6 +46,32 @@ def test_logistic_and_forest(spark):
         assert _auc(model.predict(test)) > 0.8
 
 
+def test_gradient_of_perceptron():
+    sizes, draw = [3, 4, 2], np.random.default_rng(1)
+    weights, x, y = perceptron.first_weights(sizes, 5), draw.normal(size=(20, 3)), draw.integers(0, 2, 20)
+    _, gradient = perceptron.loss_and_gradient(weights, sizes, x, y)
+    for i, step in enumerate(np.eye(len(weights)) * 1e-6):
+        above, below = (perceptron.loss_and_gradient(weights + s, sizes, x, y)[0] for s in (step, -step))
+        assert gradient[i] == pytest.approx((above - below) / 2e-6, abs=1e-6)
+
+
+def test_perceptron_scores_with_the_fitted_weights(spark, monkeypatch):
+    """The saved model holds the weights that all rows were fitted to, and a rerun finds the same ones."""
+    data, found, fit = _training(spark), [], perceptron.fit
+    monkeypatch.setattr(perceptron, "fit", lambda *args: found.append(fit(*args)) or found[-1])
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    model = ml.fit_mlp(train, steps=30)
+    ml.fit_mlp(train, steps=30)
+    assert (found[0] == found[1]).all()
+    assert (model.model.stages[-1].weights.toArray() == found[0]).all()
+    assert _auc(model.predict(test)) > 0.8
+    rows = model.predict(train).select("risk_label", "p").toPandas()
+    x = model.prepare(train).select(*MODEL_FEATURES).toPandas().to_numpy()
+    loss, _ = perceptron.loss_and_gradient(found[0], [len(MODEL_FEATURES), 64, 32, 2], x, rows["risk_label"].to_numpy())
+    of_label = np.where(rows["risk_label"] == 1, rows["p"], 1 - rows["p"])
+    assert loss == pytest.approx(-np.log(of_label).sum(), rel=1e-6, abs=1e-9)
+
+
 def test_first_trees_equal_a_shorter_fit(spark):
     data = ml.assembler().transform(ml.with_balanced_weight(_training(spark).coalesce(1), positive_ratio=True))
     short, long = (ml.gbt_estimator(depth=3, trees=n, subsample=0.8).fit(data) for n in (4, 9))
