@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
-from ironwatch.operators import forest, ml, perceptron
+from ironwatch.operators import forest, logistic, ml, perceptron
 from ironwatch.operators.training import assign_split
 from ironwatch.plans.training import training_set_build, training_with_split
 from ironwatch.schemas import MODEL_FEATURES
@@ -46,6 +46,24 @@ def test_logistic_and_forest(spark):
         assert _auc(model.predict(test)) > 0.8
 
 
+def test_logistic_reaches_the_optimum(spark):
+    """The slope of the penalised loss is 0 there, and the model is the same for rows in other partitions."""
+    train = _training(spark)
+    model = ml.fit_logistic(train)
+    fitted = model.model.stages[-1]
+    z = ml.with_balanced_weight(model.prepare(train)).select(*MODEL_FEATURES, "weight", "risk_label").toPandas().to_numpy()
+    _, gradient, _ = logistic.sums(np.append(fitted.coefficients.toArray(), fitted.intercept), z[:, :-2], z[:, -2], z[:, -1])
+    penalties = np.append(fitted.coefficients.toArray(), 0) / len(z)
+    assert gradient / z[:, -2].sum() + penalties == pytest.approx(0, abs=1e-6)
+    again = ml.fit_logistic(train.repartition(3)).model.stages[-1]
+    assert again.coefficients.toArray() == pytest.approx(fitted.coefficients.toArray(), rel=1e-5)
+
+
+def test_logistic_of_a_single_label(spark):
+    rows = _training(spark, n=60).withColumn("risk_label", F.lit(0))
+    assert {r["p"] for r in ml.fit_logistic(rows).predict(rows).select("p").collect()} == {0.0}
+
+
 def test_gradient_of_perceptron():
     sizes, draw = [3, 4, 2], np.random.default_rng(1)
     weights, x, y = perceptron.first_weights(sizes, 5), draw.normal(size=(20, 3)), draw.integers(0, 2, 20)
