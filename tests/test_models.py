@@ -4,9 +4,12 @@ above chance; the isolation forest separates far-out rows."""
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ironwatch.operators import evaluate as ev
@@ -64,6 +67,13 @@ def test_logistic_of_a_single_label(spark):
     assert {r["p"] for r in ml.fit_logistic(rows).predict(rows).select("p").collect()} == {0.0}
 
 
+@pytest.mark.parametrize("step", [logistic.sums, perceptron.loss_and_gradient])
+def test_workers_need_no_package(step, tmp_path):
+    """The steps of a fit run in a Python that does not find this package."""
+    (tmp_path / "step").write_bytes(cloudpickle.dumps(step))
+    subprocess.run([sys.executable, "-I", "-c", "import pickle; pickle.load(open('step', 'rb'))"], cwd=tmp_path, check=True)
+
+
 def test_gradient_of_perceptron():
     sizes, draw = [3, 4, 2], np.random.default_rng(1)
     weights, x, y = perceptron.first_weights(sizes, 5), draw.normal(size=(20, 3)), draw.integers(0, 2, 20)
